@@ -59,7 +59,7 @@ def _distinct_row_count(pdf: DataFrame, non_key: Sequence[Field], group: Sequenc
     return distinct.groupBy(*group).agg(F.count(F.lit(1)).alias("D"))
 
 
-def _health_from(counts: DataFrame, fields: Sequence[Field], group: Sequence[str] = ()) -> DataFrame:
+def health_from_counts(counts: DataFrame, fields: Sequence[Field], group: Sequence[str] = ()) -> DataFrame:
     C = len(fields)
     N = F.col("N")
     ms = [F.col(f"m{f.ordinal}") for f in fields]
@@ -90,7 +90,7 @@ def table_health(df: DataFrame, key: str | Sequence[str] | None = None) -> DataF
     non_key = [f for f in fields if f.name not in keys]
     counts = pdf.agg(*missing_count_aggs(fields))
     distinct = _distinct_row_count(pdf, non_key)
-    return _health_from(counts.crossJoin(F.broadcast(distinct)), fields).select(*HEALTH_COLUMNS)
+    return health_from_counts(counts.crossJoin(F.broadcast(distinct)), fields).select(*HEALTH_COLUMNS)
 
 
 def table_health_by(
@@ -116,7 +116,7 @@ def table_health_by(
     )
     cond = [F.col(g).eqNullSafe(F.col(f"r{g}")) for g in gcols]
     joined = counts.join(distinct, cond, "left").drop(*[f"r{g}" for g in gcols])
-    out = _health_from(joined.fillna(0, subset=["D"]), fields, gcols)
+    out = health_from_counts(joined.fillna(0, subset=["D"]), fields, gcols)
     return out.select(
         *[F.col(g).alias(group[i]) for i, g in enumerate(gcols)], *HEALTH_COLUMNS
     )
@@ -165,7 +165,7 @@ def completeness_excl_empty(df: DataFrame) -> DataFrame:
 def _cells_only(df: DataFrame) -> DataFrame:
     pdf, fields = positional(df)
     counts = pdf.agg(*missing_count_aggs(fields)).withColumn("D", F.lit(None).cast("bigint"))
-    return _health_from(counts, fields)
+    return health_from_counts(counts, fields)
 
 
 def row_uniqueness(df: DataFrame, key: str | Sequence[str] | None = None) -> DataFrame:

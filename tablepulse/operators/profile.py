@@ -147,7 +147,7 @@ def scalar_metrics(df: DataFrame, compat: bool = False) -> DataFrame:
     return scalar_metrics_of(pdf, fields, compat)
 
 
-def _unpivot_keys(pdf: DataFrame, fields: Sequence[Field], group: Sequence[str] = ()) -> DataFrame:
+def unpivot_keys(pdf: DataFrame, fields: Sequence[Field], group: Sequence[str] = ()) -> DataFrame:
     """``(group..., ordinal, value)``: one row per cell, value its equality key."""
     entries = F.array(
         *[
@@ -162,7 +162,7 @@ def value_counts_of(pdf: DataFrame, fields: Sequence[Field], group: Sequence[str
     """Pass B: ``(group..., ordinal, value, n)``; NULL is a value of its own."""
     if not fields:
         return pdf.sparkSession.createDataFrame([], "ordinal int, value string, n bigint")
-    cellsdf = _unpivot_keys(pdf, fields, group)
+    cellsdf = unpivot_keys(pdf, fields, group)
     return cellsdf.groupBy(*group, "ordinal", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
