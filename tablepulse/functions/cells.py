@@ -85,11 +85,13 @@ def is_orderable(dt: T.DataType) -> bool:
     return kind(dt) not in ("null", "other") and not _contains(dt, ("map", "variant"))
 
 
+# Text that reads as NaN: optional sign, any letter case, surrounding whitespace.
+NAN_TEXT_PATTERN = r"^\s*[+-]?[Nn][Aa][Nn]\s*$"
+
+
 def is_nan_text(c: Column) -> Column:
     """True when a non-NULL string reads as NaN once trimmed, in any letter case."""
-    return (F.octet_length(c) <= NAN_TEXT_MAX_BYTES) & F.coalesce(
-        F.isnan(c.try_cast("double")), F.lit(False)
-    )
+    return (F.octet_length(c) <= NAN_TEXT_MAX_BYTES) & c.rlike(NAN_TEXT_PATTERN)
 
 
 def missing(c: Column, dt: T.DataType) -> Column:

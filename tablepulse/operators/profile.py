@@ -47,9 +47,10 @@ PROFILE_COLUMNS = [
 
 ALL_METRICS = frozenset(PROFILE_COLUMNS[3:])
 
-_NULL_S = F.lit(None).cast("string")
-_NULL_L = F.lit(None).cast("bigint")
-_NULL_D = F.lit(None).cast("double")
+
+
+def _null(type_name: str) -> Column:
+    return F.lit(None).cast(type_name)
 
 
 def _stat_numeric(f: Field, compat: bool) -> bool:
@@ -90,13 +91,13 @@ def _row_for(f: Field, compat: bool, present_cols: set[str]) -> Column:
 
     mn = get(f"min_{i}", None)
     mx = get(f"max_{i}", None)
-    min_v = cells.text_form(mn, f.dtype) if mn is not None else _NULL_S
-    max_v = cells.text_form(mx, f.dtype) if mx is not None else _NULL_S
-    min_l = get(f"minlen_{i}", _NULL_L).cast("bigint")
-    max_l = get(f"maxlen_{i}", _NULL_L).cast("bigint")
-    mean = get(f"mean_{i}", _NULL_D)
-    sd = get(f"sd_{i}", _NULL_D)
-    var = get(f"var_{i}", _NULL_D)
+    min_v = cells.text_form(mn, f.dtype) if mn is not None else _null("string")
+    max_v = cells.text_form(mx, f.dtype) if mx is not None else _null("string")
+    min_l = get(f"minlen_{i}", _null("bigint")).cast("bigint")
+    max_l = get(f"maxlen_{i}", _null("bigint")).cast("bigint")
+    mean = get(f"mean_{i}", _null("double"))
+    sd = get(f"sd_{i}", _null("double"))
+    var = get(f"var_{i}", _null("double"))
     if compat:
         min_v = F.coalesce(min_v, F.lit("0"))
         max_v = F.coalesce(max_v, F.lit("0"))
@@ -320,7 +321,7 @@ def column_profile(
         b = dup_distinct_of(value_counts_of(pdf, fields))
         out = out.join(b, "ordinal", "left")
     else:
-        out = out.withColumn("duplicate_count", _NULL_L).withColumn("distinct_count", _NULL_L)
+        out = out.withColumn("duplicate_count", _null("bigint")).withColumn("distinct_count", _null("bigint"))
     if "median" in wanted and fields:
         if compat:
             med = compat_medians_of(pdf, fields, bucket_rows)
@@ -328,7 +329,7 @@ def column_profile(
             med = medians_of(pdf, fields, bucket_rows=bucket_rows)
         out = out.join(med, "ordinal", "left")
     else:
-        out = out.withColumn("median", _NULL_D)
+        out = out.withColumn("median", _null("double"))
     numeric = {f.ordinal for f in fields if _stat_numeric(f, compat)}
     median = F.col("median")
     if compat:
@@ -344,9 +345,9 @@ def column_profile(
         present.alias("present_count"),
         F.col("missing_count").cast("bigint").alias("missing_count"),
         F.coalesce("duplicate_count", zero).alias("duplicate_count")
-        if "duplicate_count" in wanted else _NULL_L.alias("duplicate_count"),
+        if "duplicate_count" in wanted else _null("bigint").alias("duplicate_count"),
         F.coalesce("distinct_count", zero).alias("distinct_count")
-        if "distinct_count" in wanted else _NULL_L.alias("distinct_count"),
+        if "distinct_count" in wanted else _null("bigint").alias("distinct_count"),
         "min_value",
         "max_value",
         "min_length",
