@@ -80,6 +80,15 @@ def _contains(dt: T.DataType, families: tuple[str, ...]) -> bool:
     return False
 
 
+def has_fixed_width_buffer(dt: T.DataType) -> bool:
+    """Whether ``min``/``max`` of the type keep a fixed-width buffer, so the
+    aggregate can run as a code-generated hash aggregate (strings, binary,
+    nested values and decimals wider than 18 digits cannot)."""
+    if isinstance(dt, T.DecimalType):
+        return dt.precision <= 18
+    return kind(dt) in ("float", "integral", "boolean", "date", "timestamp", "timestamp_ntz", "null")
+
+
 def is_orderable(dt: T.DataType) -> bool:
     """Whether min and max exist for the type (maps and variants have no order)."""
     return kind(dt) not in ("null", "other") and not _contains(dt, ("map", "variant"))

@@ -36,14 +36,58 @@ class Field:
         return self.dtype.simpleString()
 
 
-def positional(df: DataFrame) -> tuple[DataFrame, list[Field]]:
-    """Rename every column to a positional name; return the frame and its fields."""
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that has fewer partitions than the cluster has cores.
+
+    A single unsplittable file (one Parquet row group, a gzip CSV, a JDBC
+    table read without ranges) is scanned by one task, and every pass would
+    then run on one core.  Such inputs are repartitioned round-robin to the
+    default parallelism; inputs already split at least that finely (any large
+    table) are returned unchanged, so nothing is shuffled at scale.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, when the cluster names a checkpoint folder.
+
+    Several consumers of one large intermediate (the value counts feed
+    distinct and duplicate counts, bucket totals and rank selection) would
+    each recompute it from the input; a reliable checkpoint in the shared
+    folder set by ``spark.checkpoint.dir`` computes it once, and a lost
+    executor then re-reads it instead of rescanning the input.  Without a
+    checkpoint folder the frame is returned as it is (still correct, only
+    recomputed per consumer).
+    """
+    if df.isStreaming or not df.sparkSession.sparkContext.getCheckpointDir():
+        return df
+    return df.checkpoint(eager=True)
+
+
+def positional(df: DataFrame, spread_input: bool = True) -> tuple[DataFrame, list[Field]]:
+    """Rename every column to a positional name; return the frame and its fields.
+
+    Batch inputs with too few partitions are spread first (see :func:`spread`).
+    """
     schema = df.schema
     internal = [f"c{i}" for i in range(len(schema.fields))]
     fields = [
         Field(i + 1, f.name, f.dataType, internal[i]) for i, f in enumerate(schema.fields)
     ]
-    return df.toDF(*internal), fields
+    source = spread(df) if spread_input else df
+    return source.toDF(*internal), fields
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on equally named columns where NULL matches NULL (NULL is a group of its own)."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in on else F.col(c) for c in right.columns])
+    cond = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in on]
+    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in on])
 
 
 def parse_key(key: str | Sequence[str] | None, columns: Sequence[str]) -> list[str]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablepulse.functions import cells
 from tablepulse.operators import ranks
-from tablepulse.operators.columns import positional
+from tablepulse.operators.columns import join_null_safe, materialize, positional
 from tablepulse.operators.profile import (
     dup_distinct_of,
     medians_of,
@@ -25,12 +25,6 @@ from tablepulse.operators.profile import (
 )
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in on else F.col(c) for c in right.columns])
-    cond = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in on]
-    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in on])
-
-
 def column_profile_by(
     df: DataFrame,
     group: Sequence[str],
@@ -47,11 +41,12 @@ def column_profile_by(
     gcols = [by_name[g].col_name for g in group]
     profiled = [f for f in fields if f.name not in group]
     a = scalar_metrics_of(pdf, profiled, group=gcols)
-    b = dup_distinct_of(value_counts_of(pdf, profiled, gcols), gcols)
-    out = _null_safe_join(a, b, [*gcols, "ordinal"])
+    vc = materialize(value_counts_of(pdf, profiled, gcols))
+    b = dup_distinct_of(vc, gcols)
+    out = join_null_safe(a, b, [*gcols, "ordinal"])
     if any(cells.is_numeric(f.dtype) for f in profiled):
-        med = medians_of(pdf, profiled, gcols, bucket_rows=bucket_rows)
-        out = _null_safe_join(out, med, [*gcols, "ordinal"])
+        med = medians_of(vc, profiled, gcols, bucket_rows=bucket_rows)
+        out = join_null_safe(out, med, [*gcols, "ordinal"])
     else:
         out = out.withColumn("median", F.lit(None).cast("double"))
     return out.select(

@@ -21,10 +21,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablepulse.functions import cells
 from tablepulse.operators import ranks
-from tablepulse.operators.columns import Field, positional
+from tablepulse.operators.columns import Field, join_null_safe, materialize, positional
 
 PROFILE_COLUMNS = [
     "ordinal",
@@ -57,22 +58,28 @@ def _stat_numeric(f: Field, compat: bool) -> bool:
     return cells.is_compat_numeric(f.dtype) if compat else cells.is_numeric(f.dtype)
 
 
-def _aggs_for(f: Field, compat: bool) -> list[Column]:
-    """Aggregates of pass A for one column, named ``<metric>_<ordinal>``."""
+def _aggs_for(f: Field, compat: bool, minmax: bool = True, other: bool = True) -> list[Column]:
+    """Aggregates of pass A for one column, named ``<metric>_<ordinal>``.
+
+    ``minmax`` selects the min and max, ``other`` everything else, so callers
+    can keep variable-width min/max apart from the fixed-width aggregates.
+    """
     i = f.ordinal
     c, dt = f.col, f.dtype
     miss = cells.missing(c, dt)
     keep = c.isNotNull() if compat else ~miss
-    out = [F.count_if(miss).alias(f"m_{i}")]
-    if cells.is_orderable(dt):
+    out = []
+    if other:
+        out.append(F.count_if(miss).alias(f"m_{i}"))
+    if minmax and cells.is_orderable(dt):
         v = c if compat else cells.order_form(c, dt)
         out.append(F.min(F.when(keep, v)).alias(f"min_{i}"))
         out.append(F.max(F.when(keep, v)).alias(f"max_{i}"))
-    if cells.kind(dt) not in ("null",):
+    if other and cells.kind(dt) != "null":
         ln = cells.text_length(c, dt)
         out.append(F.min(F.when(keep, ln)).alias(f"minlen_{i}"))
         out.append(F.max(F.when(keep, ln)).alias(f"maxlen_{i}"))
-    if _stat_numeric(f, compat):
+    if other and _stat_numeric(f, compat):
         x = F.when(keep, c.cast("double") if compat else cells.as_double(c, dt))
         out.append(F.avg(x).alias(f"mean_{i}"))
         out.append(F.stddev_samp(x).alias(f"sd_{i}"))
@@ -130,13 +137,30 @@ SCALAR_SCHEMA = (
 
 def scalar_metrics_of(pdf: DataFrame, fields: Sequence[Field], compat: bool = False,
                       group: Sequence[str] = ()) -> DataFrame:
-    """Pass A over a positional frame: one row per (group, column)."""
+    """Pass A over a positional frame: one row per (group, column).
+
+    Two aggregates share the work.  Everything with a fixed-width buffer
+    (counts, lengths, moments, min/max of numbers, dates, timestamps) runs as
+    one code-generated hash aggregate.  Min/max of strings, binary, nested
+    values and wide decimals need a sort-based aggregate; they run apart, over
+    only their columns, so they do not drag the rest onto the slower path.
+    The two one-row (or one-row-per-group) results are joined.
+    """
     if not fields:
         return pdf.sparkSession.createDataFrame([], SCALAR_SCHEMA)
+    wide = [f for f in fields if cells.is_orderable(f.dtype) and not cells.has_fixed_width_buffer(f.dtype)]
     aggs = [F.count(F.lit(1)).alias("N")]
     for f in fields:
-        aggs += _aggs_for(f, compat)
+        aggs += _aggs_for(f, compat, minmax=f not in wide)
     agg = pdf.groupBy(*group).agg(*aggs)
+    if wide:
+        extremes = pdf.groupBy(*group).agg(
+            *[a for f in wide for a in _aggs_for(f, compat, minmax=True, other=False)]
+        )
+        if group:
+            agg = join_null_safe(agg, extremes, list(group), "inner")
+        else:
+            agg = agg.crossJoin(F.broadcast(extremes))
     names = set(agg.columns)
     rows = F.array(*[_row_for(f, compat, names) for f in fields])
     return agg.select(*group, F.inline(rows))
@@ -198,28 +222,28 @@ def _names_df(spark, fields: Sequence[Field]) -> DataFrame:
     )
 
 
-def numeric_values_of(pdf: DataFrame, fields: Sequence[Field], group: Sequence[str] = ()) -> DataFrame:
-    """``(group..., ordinal, x)`` for every present value of every numeric column."""
-    nums = [f for f in fields if cells.is_numeric(f.dtype)]
-    if not nums:
-        return pdf.sparkSession.createDataFrame([], "ordinal int, x double").where(F.lit(False))
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(f.ordinal).alias("ordinal"),
-                F.when(~cells.missing(f.col, f.dtype), cells.as_double(f.col, f.dtype)).alias("x"),
-            )
-            for f in nums
-        ]
-    )
-    return pdf.select(*group, F.inline(entries)).where(F.col("x").isNotNull())
+def numeric_counts_of(vc: DataFrame, fields: Sequence[Field], group: Sequence[str] = ()) -> DataFrame:
+    """``(group..., ordinal, x, n)`` over pass B's value counts: ``x`` is the value
+    as a double for numeric columns and NULL for every other column.
+
+    The value text of a number converts back exactly (floats through their
+    own type, so a float keeps its exact value as a double).  Rows are not
+    filtered (see :func:`ranks.rank_select`).
+    """
+    nums = [f.ordinal for f in fields if cells.is_numeric(f.dtype)]
+    floats = [f.ordinal for f in fields if isinstance(f.dtype, T.FloatType)]
+    ordinal, value = F.col("ordinal"), F.col("value")
+    x = F.when(ordinal.isin(*floats), value.try_cast("float").cast("double")) if floats else None
+    rest = F.when(ordinal.isin(*nums), value.try_cast("double")) if nums else F.lit(None).cast("double")
+    x = x.otherwise(rest) if x is not None else rest
+    return vc.select(*group, "ordinal", x.alias("x"), "n")
 
 
-def medians_of(pdf: DataFrame, fields: Sequence[Field], group: Sequence[str] = (),
+def medians_of(vc: DataFrame, fields: Sequence[Field], group: Sequence[str] = (),
                bucket_rows: int = ranks.DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """Exact median of the present values per (group, numeric column)."""
-    vals = numeric_values_of(pdf, fields, group)
-    return ranks.exact_median(vals, [*group, "ordinal"], bucket_rows=bucket_rows)
+    """Exact median of the present values per (group, numeric column), from value counts."""
+    counts = numeric_counts_of(vc, fields, group)
+    return ranks.exact_median(counts, [*group, "ordinal"], bucket_rows=bucket_rows)
 
 
 def compat_medians_of(pdf: DataFrame, fields: Sequence[Field],
@@ -286,7 +310,8 @@ def value_at_descending_ranks(pdf: DataFrame, fields: Sequence[Field], wanted: D
     asc = wanted.select(
         "ordinal", "k", (n_p - (k - n_nan) + 1).cast("bigint").alias("rank")
     ).where((k > n_nan) & (k <= n_nan + n_p))
-    picked = ranks.rank_select(values, ["ordinal"], lambda _t: asc, bucket_rows=bucket_rows)
+    counts = ranks.counts_of(values, ["ordinal"])
+    picked = ranks.rank_select(counts, ["ordinal"], lambda _t: asc, bucket_rows=bucket_rows)
     out = wanted.join(picked.select("ordinal", "k", "x"), ["ordinal", "k"], "left")
     is_nan = (k >= 1) & (k <= n_nan)
     return out.select(
@@ -317,16 +342,18 @@ def column_profile(
     pdf, fields = positional(df)
     a = scalar_metrics_of(pdf, fields, compat)
     out = a
+    need_counts = bool(fields) and bool(wanted & {"duplicate_count", "distinct_count"} or
+                                        ("median" in wanted and not compat))
+    vc = materialize(value_counts_of(pdf, fields)) if need_counts else None
     if wanted & {"duplicate_count", "distinct_count"} and fields:
-        b = dup_distinct_of(value_counts_of(pdf, fields))
-        out = out.join(b, "ordinal", "left")
+        out = out.join(dup_distinct_of(vc), "ordinal", "left")
     else:
         out = out.withColumn("duplicate_count", _null("bigint")).withColumn("distinct_count", _null("bigint"))
     if "median" in wanted and fields:
         if compat:
             med = compat_medians_of(pdf, fields, bucket_rows)
         else:
-            med = medians_of(pdf, fields, bucket_rows=bucket_rows)
+            med = medians_of(vc, fields, bucket_rows=bucket_rows)
         out = out.join(med, "ordinal", "left")
     else:
         out = out.withColumn("median", _null("double"))

@@ -1,27 +1,29 @@
 """Exact order statistics without a single-task sort.
 
 ``F.median`` and an unpartitioned ``row_number`` window both pull a whole
-column into one task.  Here a rank is selected in three steps that each stay
+column into one task.  Here a rank is selected from value counts
+``(keys..., x, n)`` - one row per distinct value of a group (a column, or a
+column within a ticker) with its multiplicity - in steps that stay
 distributed:
 
-1. Count rows per distinct value (``groupBy(keys, x)``; partial aggregation
-   absorbs hot values).
-2. Split every large group (a column, or a column within a ticker) into
-   value ranges ("buckets") at approximate quantile cut points.  Cut points
-   only steer balance, so the answer stays exact whatever they are; they are
-   computed once and materialised, so every later step sees the same ones.
-   Their number is bounded (``MAX_CUT_POINTS``) and they are broadcast.
-3. A running sum over the small table of bucket totals gives each bucket's
-   first rank.  Only the buckets holding a wanted rank are kept, and a running
-   sum inside each (a window partitioned by group and bucket) finds the value.
-
-Groups with at most ``bucket_rows`` distinct values are one bucket, so small
-inputs need no cut points at all.
+1. **Buckets.**  A group with more than ``bucket_rows`` distinct values is
+   split into value ranges at cut points: exact percentiles of a sample of
+   its distinct values, where a value is in the sample when its hash falls
+   below the group's sampling rate.  The sample, and so the cut points,
+   depend only on the values, never on partitioning or task order, so every
+   recomputation (after a lost executor, say) gives the same buckets.  Cut
+   points only steer balance; the answer is exact whatever they are.
+2. **Offsets.**  A running sum over the small table of bucket totals gives
+   each bucket's first rank.
+3. **Selection.**  Only the buckets holding a wanted rank are kept, and a
+   running sum inside each (a window partitioned by group and bucket) finds
+   the value at the rank.
+
+Everything is one lazy plan; nothing is collected to the driver.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -29,118 +31,105 @@ from pyspark.sql import functions as F
 
 # Distinct values one window partition may sort before its group is split.
 DEFAULT_BUCKET_ROWS = 4_000_000
-# Upper bound on cut points materialised on the driver and broadcast.
-MAX_CUT_POINTS = 1_000_000
-MAX_BUCKETS_PER_GROUP = 1024
-
-
-def _cut_points(
-    values: DataFrame, keys: Sequence[str], counted: bool, bucket_rows: int
-) -> DataFrame | None:
-    """Cut points per large group as a small DataFrame ``(keys..., cuts)``, or None."""
-    spark = values.sparkSession
-    size_expr = F.count(F.lit(1)) if counted else F.approx_count_distinct("x", 0.05)
-    sizes = values.groupBy(*keys).agg(size_expr.alias("ndv"))
-    big = sizes.where(F.col("ndv") > F.lit(bucket_rows))
-    # At most total/bucket_rows groups can exceed bucket_rows distinct values.
-    big_rows = big.collect()
-    if not big_rows:
-        return None
-    widest = max(r["ndv"] for r in big_rows)
-    buckets = min(MAX_BUCKETS_PER_GROUP, math.ceil(widest / bucket_rows))
-    buckets = max(2, min(buckets, MAX_CUT_POINTS // len(big_rows)))
-    fracs = [i / buckets for i in range(1, buckets)]
-    big_keys = spark.createDataFrame([tuple(r[k] for k in keys) for r in big_rows], sizes.select(*keys).schema)
-    cuts = (
-        values.join(F.broadcast(big_keys), list(keys), "left_semi")
-        .groupBy(*keys)
-        .agg(F.percentile_approx("x", fracs, max(10_000, 20 * buckets)).alias("cuts"))
-        .select(*keys, F.array_sort(F.array_distinct("cuts")).alias("cuts"))
+# Buckets of a split group, and the sample size per bucket behind its cut points.
+BUCKETS = 256
+SAMPLE_PER_BUCKET = 32
+_HASH_RANGE = 1 << 30
+
+
+def counts_of(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(keys..., x, n)`` from one row per value ``(keys..., x)``."""
+    return values.groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _cut_points(counts: DataFrame, keys: list[str], bucket_rows: int) -> DataFrame:
+    """``(keys..., cuts)`` for the groups with more than ``bucket_rows`` distinct values."""
+    sizes = counts.groupBy(*keys).agg(F.count_if(F.col("n") > 0).alias("ndv"))
+    target = BUCKETS * SAMPLE_PER_BUCKET
+    big = sizes.where(F.col("ndv") > F.lit(bucket_rows)).select(
+        *keys, (F.least(F.lit(1.0), F.lit(float(target)) / F.col("ndv")) * F.lit(_HASH_RANGE)).alias("cut")
     )
-    # Materialise once: an approximate sketch over shuffled input may differ
-    # between evaluations, and bucket totals and selection must agree.
-    rows = cuts.collect()
-    return spark.createDataFrame(rows, cuts.schema)
+    in_sample = F.pmod(F.xxhash64("x"), F.lit(_HASH_RANGE)) < F.col("cut")
+    sample = counts.join(big, keys).where(in_sample & (F.col("n") > 0))
+    fracs = [i / BUCKETS for i in range(1, BUCKETS)]
+    return sample.groupBy(*keys).agg(F.array_distinct(F.percentile("x", fracs)).alias("cuts"))
 
 
 def rank_select(
-    values: DataFrame,
+    counts: DataFrame,
     keys: Sequence[str],
     targets: Callable[[DataFrame], DataFrame],
     *,
-    counted: bool = False,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
 ) -> DataFrame:
     """Value at 1-based ascending ranks within each group of ``keys``.
 
-    ``values`` holds ``(keys..., x)`` with one row per present value, or with
-    ``counted=True`` one row per distinct value with its multiplicity ``n``.
+    ``counts`` holds ``(keys..., x, n)``; rows whose ``x`` is NULL or NaN
+    weigh nothing.  (They are weighed, not filtered, so that a caller's value
+    counts can feed several consumers through one shared shuffle: a filter on
+    a grouping column would be pushed below that shuffle and split it.)
     ``targets`` receives the group totals ``(keys..., total)`` and returns
     ``(keys..., rank, ...)``; extra columns are carried through.  A rank
     outside ``1..total`` yields no row.  Returns ``(keys..., rank, ..., x)``.
     """
     keys = list(keys)
-    vc = values if counted else values.groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("n"))
-    cuts = _cut_points(values, keys, counted, bucket_rows)
-    if cuts is None:
-        vb = vc.withColumn("b", F.lit(0))
-    else:
-        vb = vc.join(F.broadcast(cuts), keys, "left").select(
-            *keys,
-            "x",
-            "n",
-            F.size(
-                F.filter(F.coalesce("cuts", F.array().cast("array<double>")), lambda c: c <= F.col("x"))
-            ).alias("b"),
-        )
+    counts = counts.select(
+        *keys,
+        "x",
+        F.when(F.col("x").isNotNull() & ~F.isnan("x"), F.col("n")).otherwise(F.lit(0)).cast("bigint").alias("n"),
+    )
+    cuts = _cut_points(counts, keys, bucket_rows)
+    no_cuts = F.array().cast("array<double>")
+    vb = counts.join(cuts, keys, "left").select(
+        *keys,
+        "x",
+        "n",
+        F.size(F.filter(F.coalesce("cuts", no_cuts), lambda c: c <= F.col("x"))).alias("b"),
+    )
     bt = vb.groupBy(*keys, "b").agg(F.sum("n").alias("cnt"))
     running = Window.partitionBy(*keys).orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
-    bt = bt.withColumn("end", F.sum("cnt").over(running)).withColumn(
-        "start", F.col("end") - F.col("cnt")
-    )
+    bt = bt.withColumn("end", F.sum("cnt").over(running)).withColumn("start", F.col("end") - F.col("cnt"))
     totals = bt.groupBy(*keys).agg(F.max("end").alias("total"))
     wanted = targets(totals)
     extra = [c for c in wanted.columns if c not in keys and c != "rank"]
     t = wanted.alias("t")
     s = bt.alias("s")
+    # Small x small: the bucket holding each wanted rank, with the bucket's first rank.
     hits = t.join(
         s,
         [F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
         + [F.col("t.rank") > F.col("s.start"), F.col("t.rank") <= F.col("s.end")],
-    ).select(*[F.col(f"t.{k}").alias(k) for k in keys], "t.rank", *[F.col(f"t.{c}") for c in extra], "s.b", "s.start")
-    cand = vb.join(hits.select(*keys, "b").distinct(), keys + ["b"], "left_semi")
-    inside = Window.partitionBy(*keys, "b").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    cand = cand.withColumn("cum", F.sum("n").over(inside))
-    picked = cand.join(hits, keys + ["b"]).where(
-        (F.col("start") + F.col("cum") - F.col("n") < F.col("rank"))
-        & (F.col("rank") <= F.col("start") + F.col("cum"))
+    ).select(
+        *[F.col(f"t.{k}").alias(k) for k in keys], "t.rank", *[F.col(f"t.{c}") for c in extra], "s.b", "s.start"
+    )
+    # Only the rows of wanted buckets go on, each tagged with the rank it serves.
+    cand = vb.where(F.col("n") > 0).join(hits, keys + ["b"])
+    inside = Window.partitionBy(*keys, "b", "rank").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    cum = F.col("start") + F.sum("n").over(inside)
+    picked = cand.withColumn("cum", cum).where(
+        (F.col("cum") - F.col("n") < F.col("rank")) & (F.col("rank") <= F.col("cum"))
     )
     return picked.select(*keys, "rank", *extra, "x")
 
 
 def median_targets(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The one or two middle ranks of every group, tagged ``lo``/``hi``."""
+    """The one or two middle ranks of every group."""
     n = F.col("total")
     lo = F.floor((n + 1) / 2).cast("bigint")
     hi = (F.floor(n / 2) + 1).cast("bigint")
-    return totals.select(
-        *keys, F.explode(F.array(lo, hi)).alias("rank")
-    ).distinct()
+    return totals.select(*keys, F.explode(F.array_distinct(F.array(lo, hi))).alias("rank"))
 
 
-def exact_median(values: DataFrame, keys: Sequence[str], *, counted: bool = False,
-                 bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def exact_median(counts: DataFrame, keys: Sequence[str], *, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Exact median per group: the middle value, or the mean of the two middle values."""
     keys = list(keys)
-    picked = rank_select(
-        values, keys, lambda t: median_targets(t, keys), counted=counted, bucket_rows=bucket_rows
-    )
+    picked = rank_select(counts, keys, lambda t: median_targets(t, keys), bucket_rows=bucket_rows)
     return picked.groupBy(*keys).agg(F.avg("x").alias("median"))
 
 
 def nearest_rank_quantiles(
-    values: DataFrame, keys: Sequence[str], fractions: Sequence[float], *,
-    counted: bool = False, bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    counts: DataFrame, keys: Sequence[str], fractions: Sequence[float], *,
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
 ) -> DataFrame:
     """Value at 1-based position ``ceil(q * n)`` for each fraction ``q`` (nearest rank).
 
@@ -157,6 +146,4 @@ def nearest_rank_quantiles(
             F.col("qd").cast("double").alias("q"),
         )
 
-    return rank_select(values, keys, targets, counted=counted, bucket_rows=bucket_rows).select(
-        *keys, "q", "x"
-    )
+    return rank_select(counts, keys, targets, bucket_rows=bucket_rows).select(*keys, "q", "x")

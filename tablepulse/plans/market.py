@@ -19,6 +19,7 @@ from tablepulse.functions import cells
 from tablepulse.operators import approx, duplicates, grouped, health, profile, reports
 from tablepulse.operators.columns import (
     column_types,
+    materialize,
     missing_flags,
     non_key_projection,
     numeric_projection,
@@ -230,8 +231,8 @@ def trade_print_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Nearest-rank quantiles of every numeric trade-print column."""
     df = _tp(spark, root)
     pdf, fields = positional(df)
-    vals = profile.numeric_values_of(pdf, fields)
-    picked = nearest_rank_quantiles(vals, ["ordinal"], QUANTILE_FRACTIONS)
+    counts = profile.numeric_counts_of(materialize(profile.value_counts_of(pdf, fields)), fields)
+    picked = nearest_rank_quantiles(counts, ["ordinal"], QUANTILE_FRACTIONS)
     nums = [f for f in fields if cells.is_numeric(f.dtype)]
     grid = spark.createDataFrame(
         [(f.ordinal, f.name, float(q)) for f in nums for q in QUANTILE_FRACTIONS],
