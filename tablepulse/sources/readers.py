@@ -9,6 +9,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 FORMATS = ("csv", "json", "orc", "parquet", "database")
 
@@ -29,7 +30,8 @@ def read_csv(spark: SparkSession, path: str | list[str], infer: str = "numeric",
     """Delimited text with a header line per file.
 
     ``infer='numeric'`` types each column as the first of int, bigint, double
-    that all its non-empty values fit (``NaN`` fits double), else string.  It
+    that all its non-empty values fit (``NaN`` fits double), else string; a
+    column with no non-empty value stays string.  It
     reads text once, decides the types with one aggregate over all columns
     and casts.  ``infer='spark'`` uses Spark's own schema inference instead;
     ``infer='none'`` keeps every column as text.  A byte order mark before the
@@ -48,13 +50,16 @@ def read_csv(spark: SparkSession, path: str | list[str], infer: str = "numeric",
     cols = [F.col(f"`{c}`") for c in raw.columns]
     checks = []
     for i, c in enumerate(cols):
+        filled = c.isNotNull() & (F.trim(c) != "")
+        checks.append(F.count_if(filled).alias(f"filled_{i}"))
         for t in _CSV_TYPES:
-            fits = c.isNull() | (F.trim(c) == "") | c.try_cast(t).isNotNull()
-            checks.append(F.bool_and(fits).alias(f"{t}_{i}"))
+            checks.append(F.bool_and(~filled | c.try_cast(t).isNotNull()).alias(f"{t}_{i}"))
+    # One row of C * 4 flags: the schema decision, not data.
     verdict = raw.agg(*checks).collect()[0]
     typed = []
     for i, (name, c) in enumerate(zip(raw.columns, cols)):
-        chosen = next((t for t in _CSV_TYPES if verdict[f"{t}_{i}"] is not False), "string")
+        fitting = [t for t in _CSV_TYPES if verdict[f"{t}_{i}"] is not False]
+        chosen = fitting[0] if fitting and verdict[f"filled_{i}"] else "string"
         typed.append((c if chosen == "string" else c.try_cast(chosen)).alias(name))
     return raw.select(*typed)
 
@@ -91,14 +96,19 @@ def read_jdbc(
     upper_bound: int | None = None,
     num_partitions: int | None = None,
     properties: Mapping[str, str] | None = None,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """One database table.  Credentials go to the connection only, never to logs.
 
     With ``partition_column`` and bounds the read is split into
     ``num_partitions`` parallel range queries; the bounds only steer the split,
-    every row is read whatever they are.
+    every row is read whatever they are.  ``schema`` gives the Spark types to
+    read the columns as (databases without a 2-byte integer, for example,
+    report ``smallint`` columns as ``int``).
     """
     props = dict(properties or {})
+    if schema is not None:
+        props["customSchema"] = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     if user is not None:
         props["user"] = user
     if password is not None:
