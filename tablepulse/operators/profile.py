@@ -58,11 +58,13 @@ def _stat_numeric(f: Field, compat: bool) -> bool:
     return cells.is_compat_numeric(f.dtype) if compat else cells.is_numeric(f.dtype)
 
 
-def _aggs_for(f: Field, compat: bool, minmax: bool = True, other: bool = True) -> list[Column]:
+def _aggs_for(f: Field, compat: bool, minmax: bool = True, other: bool = True,
+              wanted: frozenset[str] = ALL_METRICS) -> list[Column]:
     """Aggregates of pass A for one column, named ``<metric>_<ordinal>``.
 
     ``minmax`` selects the min and max, ``other`` everything else, so callers
-    can keep variable-width min/max apart from the fixed-width aggregates.
+    can keep variable-width min/max apart from the fixed-width aggregates;
+    ``wanted`` leaves out aggregates no requested metric needs.
     """
     i = f.ordinal
     c, dt = f.col, f.dtype
@@ -71,15 +73,15 @@ def _aggs_for(f: Field, compat: bool, minmax: bool = True, other: bool = True) -
     out = []
     if other:
         out.append(F.count_if(miss).alias(f"m_{i}"))
-    if minmax and cells.is_orderable(dt):
+    if minmax and cells.is_orderable(dt) and wanted & {"min_value", "max_value"}:
         v = c if compat else cells.order_form(c, dt)
         out.append(F.min(F.when(keep, v)).alias(f"min_{i}"))
         out.append(F.max(F.when(keep, v)).alias(f"max_{i}"))
-    if other and cells.kind(dt) != "null":
+    if other and cells.kind(dt) != "null" and wanted & {"min_length", "max_length"}:
         ln = cells.text_length(c, dt)
         out.append(F.min(F.when(keep, ln)).alias(f"minlen_{i}"))
         out.append(F.max(F.when(keep, ln)).alias(f"maxlen_{i}"))
-    if other and _stat_numeric(f, compat):
+    if other and _stat_numeric(f, compat) and wanted & {"mean", "stddev", "variance"}:
         x = F.when(keep, c.cast("double") if compat else cells.as_double(c, dt))
         out.append(F.avg(x).alias(f"mean_{i}"))
         out.append(F.stddev_samp(x).alias(f"sd_{i}"))
@@ -136,7 +138,7 @@ SCALAR_SCHEMA = (
 
 
 def scalar_metrics_of(pdf: DataFrame, fields: Sequence[Field], compat: bool = False,
-                      group: Sequence[str] = ()) -> DataFrame:
+                      group: Sequence[str] = (), wanted: frozenset[str] = ALL_METRICS) -> DataFrame:
     """Pass A over a positional frame: one row per (group, column).
 
     Two aggregates share the work.  Everything with a fixed-width buffer
@@ -148,14 +150,18 @@ def scalar_metrics_of(pdf: DataFrame, fields: Sequence[Field], compat: bool = Fa
     """
     if not fields:
         return pdf.sparkSession.createDataFrame([], SCALAR_SCHEMA)
-    wide = [f for f in fields if cells.is_orderable(f.dtype) and not cells.has_fixed_width_buffer(f.dtype)]
+    wants_extremes = bool(wanted & {"min_value", "max_value"})
+    wide = [
+        f for f in fields
+        if wants_extremes and cells.is_orderable(f.dtype) and not cells.has_fixed_width_buffer(f.dtype)
+    ]
     aggs = [F.count(F.lit(1)).alias("N")]
     for f in fields:
-        aggs += _aggs_for(f, compat, minmax=f not in wide)
+        aggs += _aggs_for(f, compat, minmax=f not in wide, wanted=wanted)
     agg = pdf.groupBy(*group).agg(*aggs)
     if wide:
         extremes = pdf.groupBy(*group).agg(
-            *[a for f in wide for a in _aggs_for(f, compat, minmax=True, other=False)]
+            *[a for f in wide for a in _aggs_for(f, compat, minmax=True, other=False, wanted=wanted)]
         )
         if group:
             agg = join_null_safe(agg, extremes, list(group), "inner")
@@ -172,22 +178,32 @@ def scalar_metrics(df: DataFrame, compat: bool = False) -> DataFrame:
     return scalar_metrics_of(pdf, fields, compat)
 
 
-def unpivot_keys(pdf: DataFrame, fields: Sequence[Field], group: Sequence[str] = ()) -> DataFrame:
-    """``(group..., ordinal, value)``: one row per cell, value its equality key."""
-    entries = F.array(
+def unpivot_entries(fields: Sequence[Field]) -> Column:
+    """The array of ``(ordinal, value)`` structs, one per column, that unpivots a row.
+
+    It refers to columns by positional name only, so one expression can be
+    built once and applied to every batch of the same schema.
+    """
+    return F.array(
         *[
             F.struct(F.lit(f.ordinal).alias("ordinal"), cells.value_key(f.col, f.dtype).alias("value"))
             for f in fields
         ]
     )
-    return pdf.select(*group, F.inline(entries))
 
 
-def value_counts_of(pdf: DataFrame, fields: Sequence[Field], group: Sequence[str] = ()) -> DataFrame:
+def unpivot_keys(pdf: DataFrame, fields: Sequence[Field], group: Sequence[str] = (),
+                 entries: Column | None = None) -> DataFrame:
+    """``(group..., ordinal, value)``: one row per cell, value its equality key."""
+    return pdf.select(*group, F.inline(entries if entries is not None else unpivot_entries(fields)))
+
+
+def value_counts_of(pdf: DataFrame, fields: Sequence[Field], group: Sequence[str] = (),
+                    entries: Column | None = None) -> DataFrame:
     """Pass B: ``(group..., ordinal, value, n)``; NULL is a value of its own."""
     if not fields:
         return pdf.sparkSession.createDataFrame([], "ordinal int, value string, n bigint")
-    cellsdf = unpivot_keys(pdf, fields, group)
+    cellsdf = unpivot_keys(pdf, fields, group, entries)
     return cellsdf.groupBy(*group, "ordinal", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -340,11 +356,15 @@ def column_profile(
     if unknown:
         raise ValueError(f"unknown metrics {sorted(unknown)}")
     pdf, fields = positional(df)
-    a = scalar_metrics_of(pdf, fields, compat)
+    a = scalar_metrics_of(pdf, fields, compat, wanted=wanted)
     out = a
     need_counts = bool(fields) and bool(wanted & {"duplicate_count", "distinct_count"} or
                                         ("median" in wanted and not compat))
-    vc = materialize(value_counts_of(pdf, fields)) if need_counts else None
+    # Medians alone need only the numeric columns' value counts.
+    counted = fields if wanted & {"duplicate_count", "distinct_count"} else [
+        f for f in fields if cells.is_numeric(f.dtype)
+    ]
+    vc = materialize(value_counts_of(pdf, counted)) if need_counts and counted else None
     if wanted & {"duplicate_count", "distinct_count"} and fields:
         out = out.join(dup_distinct_of(vc), "ordinal", "left")
     else:
@@ -352,9 +372,11 @@ def column_profile(
     if "median" in wanted and fields:
         if compat:
             med = compat_medians_of(pdf, fields, bucket_rows)
+            out = out.join(med, "ordinal", "left")
+        elif vc is not None:
+            out = out.join(medians_of(vc, fields, bucket_rows=bucket_rows), "ordinal", "left")
         else:
-            med = medians_of(vc, fields, bucket_rows=bucket_rows)
-        out = out.join(med, "ordinal", "left")
+            out = out.withColumn("median", _null("double"))
     else:
         out = out.withColumn("median", _null("double"))
     numeric = {f.ordinal for f in fields if _stat_numeric(f, compat)}

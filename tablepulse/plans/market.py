@@ -12,6 +12,8 @@ Keys: trade prints are identified by ``print_id``; daily bars by
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +60,14 @@ CLOSE_RANKS = (1, 2, 10, 100, 1000, 10000)
 COMPARE_CUTOFF = "2024-07-01 00:00:00"
 
 
+SQL_FOLDER = Path(__file__).with_name("sql")
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL stating what the check of that name returns, over views named like the tables."""
+    return (SQL_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return read_parquet(spark, f"{root.rstrip('/')}/{table}.parquet")
 
