@@ -186,6 +186,34 @@ def text_form(c: Column, dt: T.DataType) -> Column:
     return c.cast("string")
 
 
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal holding ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def text_form_sql(ref: str, dt: T.DataType) -> str:
+    """:func:`text_form` as SQL text over the column reference ``ref``.
+
+    Used where many expressions are built at once: one parsed SQL expression
+    costs one round trip to the JVM instead of one per function call.
+    """
+    k = kind(dt)
+    if k == "string":
+        return ref
+    if k == "timestamp":
+        return (
+            f"CAST(timestampadd(MICROSECOND, unix_micros({ref}), "
+            "CAST('1970-01-01 00:00:00' AS TIMESTAMP_NTZ)) AS STRING)"
+        )
+    if k == "binary":
+        return f"hex({ref})"
+    if k in ("array", "struct", "map", "variant"):
+        return f"to_json({ref})"
+    if k == "null":
+        return "CAST(NULL AS STRING)"
+    return f"CAST({ref} AS STRING)"
+
+
 def value_key(c: Column, dt: T.DataType) -> Column:
     """Text that is equal exactly when two cells are equal; NULL stays NULL.
 

@@ -89,45 +89,40 @@ def _aggs_for(f: Field, compat: bool, minmax: bool = True, other: bool = True,
     return out
 
 
-def _row_for(f: Field, compat: bool, present_cols: set[str]) -> Column:
-    """One struct per column built from the aggregate row."""
+def _row_for(f: Field, compat: bool, present_cols: set[str]) -> str:
+    """One ``named_struct`` per column built from the aggregate row, as SQL text."""
     i = f.ordinal
-    N = F.col("N")
-    m = F.col(f"m_{i}").cast("bigint")
-
-    def get(name: str, null: Column) -> Column:
-        return F.col(name) if name in present_cols else null
-
-    mn = get(f"min_{i}", None)
-    mx = get(f"max_{i}", None)
-    min_v = cells.text_form(mn, f.dtype) if mn is not None else _null("string")
-    max_v = cells.text_form(mx, f.dtype) if mx is not None else _null("string")
-    min_l = get(f"minlen_{i}", _null("bigint")).cast("bigint")
-    max_l = get(f"maxlen_{i}", _null("bigint")).cast("bigint")
-    mean = get(f"mean_{i}", _null("double"))
-    sd = get(f"sd_{i}", _null("double"))
-    var = get(f"var_{i}", _null("double"))
+
+    def get(name: str, null: str) -> str:
+        return name if name in present_cols else null
+
+    min_v = cells.text_form_sql(f"min_{i}", f.dtype) if f"min_{i}" in present_cols else "CAST(NULL AS STRING)"
+    max_v = cells.text_form_sql(f"max_{i}", f.dtype) if f"max_{i}" in present_cols else "CAST(NULL AS STRING)"
+    min_l = f"CAST({get(f'minlen_{i}', 'NULL')} AS BIGINT)"
+    max_l = f"CAST({get(f'maxlen_{i}', 'NULL')} AS BIGINT)"
+    mean = get(f"mean_{i}", "NULL")
+    sd = get(f"sd_{i}", "NULL")
+    var = get(f"var_{i}", "NULL")
     if compat:
-        min_v = F.coalesce(min_v, F.lit("0"))
-        max_v = F.coalesce(max_v, F.lit("0"))
-        min_l = F.coalesce(min_l, F.lit(0).cast("bigint"))
-        max_l = F.coalesce(max_l, F.lit(0).cast("bigint"))
+        min_v, max_v = f"coalesce({min_v}, '0')", f"coalesce({max_v}, '0')"
+        min_l, max_l = f"coalesce({min_l}, CAST(0 AS BIGINT))", f"coalesce({max_l}, CAST(0 AS BIGINT))"
         if not _stat_numeric(f, compat):
-            mean = sd = var = F.lit(0.0)
-    return F.struct(
-        F.lit(i).alias("ordinal"),
-        F.lit(f.name).alias("column_name"),
-        F.lit(f.type_name).alias("data_type"),
-        N.cast("bigint").alias("row_count"),
-        m.alias("missing_count"),
-        min_v.alias("min_value"),
-        max_v.alias("max_value"),
-        min_l.alias("min_length"),
-        max_l.alias("max_length"),
-        sd.cast("double").alias("stddev"),
-        mean.cast("double").alias("mean"),
-        var.cast("double").alias("variance"),
-    )
+            mean = sd = var = "0.0"
+    fields = [
+        ("ordinal", f"CAST({i} AS INT)"),
+        ("column_name", cells.sql_string(f.name)),
+        ("data_type", cells.sql_string(f.type_name)),
+        ("row_count", "CAST(N AS BIGINT)"),
+        ("missing_count", f"CAST(m_{i} AS BIGINT)"),
+        ("min_value", min_v),
+        ("max_value", max_v),
+        ("min_length", min_l),
+        ("max_length", max_l),
+        ("stddev", f"CAST({sd} AS DOUBLE)"),
+        ("mean", f"CAST({mean} AS DOUBLE)"),
+        ("variance", f"CAST({var} AS DOUBLE)"),
+    ]
+    return "named_struct(" + ", ".join(f"'{k}', {v}" for k, v in fields) + ")"
 
 
 SCALAR_SCHEMA = (
@@ -168,8 +163,8 @@ def scalar_metrics_of(pdf: DataFrame, fields: Sequence[Field], compat: bool = Fa
         else:
             agg = agg.crossJoin(F.broadcast(extremes))
     names = set(agg.columns)
-    rows = F.array(*[_row_for(f, compat, names) for f in fields])
-    return agg.select(*group, F.inline(rows))
+    rows = ", ".join(_row_for(f, compat, names) for f in fields)
+    return agg.select(*group, F.expr(f"inline(array({rows}))"))
 
 
 def scalar_metrics(df: DataFrame, compat: bool = False) -> DataFrame:

@@ -104,3 +104,22 @@ def test_parse_key():
 def test_nan_is_float(spark):
     value = _eval(spark, [(float("nan"),)], "x float", cells.text_form)[0]
     assert value == "NaN" and math.isnan(float(value))
+
+
+def test_text_form_sql_agrees_with_text_form(spark):
+    df = spark.sql(
+        "select cast(12.5 as decimal(9,4)) d, x'0aff' b, date'2024-01-02' dt, cast(1.1 as float) f, 2.5 x,"
+        " named_struct('mic', cast(null as string), 'tz', 0) s, map('a','b','c',null) m, array(1, null) a,"
+        " timestamp'2024-11-03 06:30:00.120Z' t, timestamp_ntz'2024-01-01 10:00:00' n, 'it''s' str,"
+        " true bo, cast(null as string) nul, 7L l"
+    )
+    for f in df.schema.fields:
+        via_column = cells.text_form(F.col(f.name), f.dataType).alias("a")
+        via_sql = F.expr(cells.text_form_sql(f"`{f.name}`", f.dataType)).alias("b")
+        row = df.select(via_column, via_sql).first()
+        assert row["a"] == row["b"], f.name
+
+
+def test_sql_string_literals(spark):
+    for text in ["plain", "it's", "back\\slash", "Ünïcode ✓", 'quote "double"']:
+        assert spark.sql(f"select {cells.sql_string(text)} v").first()["v"] == text
