@@ -40,8 +40,9 @@ def column_profile_by(
     by_name = {f.name: f for f in fields}
     gcols = [by_name[g].col_name for g in group]
     profiled = [f for f in fields if f.name not in group]
-    a = scalar_metrics_of(pdf, profiled, group=gcols)
     vc = materialize(value_counts_of(pdf, profiled, gcols))
+    reuse = bool(df.sparkSession.sparkContext.getCheckpointDir())
+    a = scalar_metrics_of(pdf, profiled, group=gcols, counts=vc if reuse else None)
     b = dup_distinct_of(vc, gcols)
     out = join_null_safe(a, b, [*gcols, "ordinal"])
     if any(cells.is_numeric(f.dtype) for f in profiled):

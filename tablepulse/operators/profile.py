@@ -78,9 +78,7 @@ def _aggs_for(f: Field, compat: bool, minmax: bool = True, other: bool = True,
         out.append(F.min(F.when(keep, v)).alias(f"min_{i}"))
         out.append(F.max(F.when(keep, v)).alias(f"max_{i}"))
     if other and cells.kind(dt) != "null" and wanted & {"min_length", "max_length"}:
-        ln = cells.text_length(c, dt)
-        out.append(F.min(F.when(keep, ln)).alias(f"minlen_{i}"))
-        out.append(F.max(F.when(keep, ln)).alias(f"maxlen_{i}"))
+        out += _length_aggs(f, keep)
     if other and _stat_numeric(f, compat) and wanted & {"mean", "stddev", "variance"}:
         x = F.when(keep, c.cast("double") if compat else cells.as_double(c, dt))
         out.append(F.avg(x).alias(f"mean_{i}"))
@@ -89,6 +87,78 @@ def _aggs_for(f: Field, compat: bool, minmax: bool = True, other: bool = True,
     return out
 
 
+def _length_by_extremes(f: Field) -> str | None:
+    """How the text lengths of a column can come from a few extremes, if they can.
+
+    The text of an integer or a decimal of fixed scale grows with its
+    magnitude, so the longest text belongs to the minimum or the maximum and
+    the shortest to the smallest non-negative or the largest negative value.
+    Dates and booleans have a handful of text lengths, all met by their
+    minimum and maximum.  Timestamps have 19 characters plus the fraction,
+    computed from the microseconds without formatting.
+    """
+    k = cells.kind(f.dtype)
+    if k == "integral" or (k == "decimal" and cells.has_fixed_width_buffer(f.dtype)):
+        return "magnitude"
+    if k in ("date", "boolean"):
+        return "extremes"
+    if k in ("timestamp", "timestamp_ntz"):
+        return "fraction"
+    return None
+
+
+def _fraction_length(c: Column, dt) -> Column:
+    """Length of a timestamp's text: ``yyyy-MM-dd HH:mm:ss`` plus ``.`` and the
+    fraction without trailing zeros, when the fraction is not zero."""
+    if cells.kind(dt) == "timestamp":
+        micros = F.unix_micros(c)
+    else:
+        micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    frac = F.pmod(micros, F.lit(1_000_000))
+    digits = (
+        F.when(frac == 0, 0)
+        .when(frac % 100_000 == 0, 2)
+        .when(frac % 10_000 == 0, 3)
+        .when(frac % 1_000 == 0, 4)
+        .when(frac % 100 == 0, 5)
+        .when(frac % 10 == 0, 6)
+        .otherwise(7)
+    )
+    return (F.lit(19) + digits).cast("bigint")
+
+
+def _length_aggs(f: Field, keep: Column) -> list[Column]:
+    i, c = f.ordinal, f.col
+    how = _length_by_extremes(f)
+    if how == "magnitude":
+        return [
+            F.min(F.when(keep & (c >= 0), c)).alias(f"lnn_{i}"),
+            F.max(F.when(keep & (c < 0), c)).alias(f"lng_{i}"),
+            F.min(F.when(keep, c)).alias(f"llo_{i}"),
+            F.max(F.when(keep, c)).alias(f"lhi_{i}"),
+        ]
+    if how == "extremes":
+        return [F.min(F.when(keep, c)).alias(f"llo_{i}"), F.max(F.when(keep, c)).alias(f"lhi_{i}")]
+    ln = _fraction_length(c, f.dtype) if how == "fraction" else cells.text_length(c, f.dtype)
+    return [F.min(F.when(keep, ln)).alias(f"minlen_{i}"), F.max(F.when(keep, ln)).alias(f"maxlen_{i}")]
+
+
+def _length_sql(f: Field, present_cols: set[str]) -> tuple[str, str]:
+    """SQL of the min and max text length from the aggregates of :func:`_length_aggs`."""
+    i = f.ordinal
+
+    def ln(ref: str) -> str:
+        return f"length({cells.text_form_sql(ref, f.dtype)})"
+
+    if f"lhi_{i}" in present_cols:
+        shortest = (f"least({ln(f'lnn_{i}')}, {ln(f'lng_{i}')})" if f"lnn_{i}" in present_cols
+                    else f"least({ln(f'llo_{i}')}, {ln(f'lhi_{i}')})")
+        return shortest, f"greatest({ln(f'llo_{i}')}, {ln(f'lhi_{i}')})"
+    lo = f"minlen_{i}" if f"minlen_{i}" in present_cols else "NULL"
+    hi = f"maxlen_{i}" if f"maxlen_{i}" in present_cols else "NULL"
+    return lo, hi
+
+
 def _row_for(f: Field, compat: bool, present_cols: set[str]) -> str:
     """One ``named_struct`` per column built from the aggregate row, as SQL text."""
     i = f.ordinal
@@ -98,8 +168,9 @@ def _row_for(f: Field, compat: bool, present_cols: set[str]) -> str:
 
     min_v = cells.text_form_sql(f"min_{i}", f.dtype) if f"min_{i}" in present_cols else "CAST(NULL AS STRING)"
     max_v = cells.text_form_sql(f"max_{i}", f.dtype) if f"max_{i}" in present_cols else "CAST(NULL AS STRING)"
-    min_l = f"CAST({get(f'minlen_{i}', 'NULL')} AS BIGINT)"
-    max_l = f"CAST({get(f'maxlen_{i}', 'NULL')} AS BIGINT)"
+    shortest, longest = _length_sql(f, present_cols)
+    min_l = f"CAST({shortest} AS BIGINT)"
+    max_l = f"CAST({longest} AS BIGINT)"
     mean = get(f"mean_{i}", "NULL")
     sd = get(f"sd_{i}", "NULL")
     var = get(f"var_{i}", "NULL")
@@ -132,16 +203,51 @@ SCALAR_SCHEMA = (
 )
 
 
+def _native_from_key(f: Field) -> Column:
+    """The column's own value back from its value-count key (see :func:`cells.value_key`)."""
+    v = F.col("value")
+    k = cells.kind(f.dtype)
+    if k == "binary":
+        return F.unhex(v)
+    if k == "decimal":
+        return v.try_cast(f.dtype)
+    if k in ("array", "struct"):
+        return F.from_json(v, f.dtype)
+    return v
+
+
+def _extremes_from_counts(counts: DataFrame, wide: Sequence[Field], compat: bool,
+                          group: Sequence[str]) -> DataFrame:
+    """Min and max of variable-width columns over their distinct values.
+
+    The value counts already hold every distinct value once, so the
+    sort-based min/max runs over those instead of over every input row, and
+    the input is not scanned a second time.
+    """
+    present = F.col("value").isNotNull()
+    aggs = []
+    for f in wide:
+        keep = (F.col("ordinal") == f.ordinal) & present
+        if cells.kind(f.dtype) == "string" and not compat:
+            keep = keep & ~cells.is_nan_text(F.col("value"))
+        v = F.when(keep, _native_from_key(f))
+        aggs += [F.min(v).alias(f"min_{f.ordinal}"), F.max(v).alias(f"max_{f.ordinal}")]
+    subset = counts.where(F.col("ordinal").isin(*[f.ordinal for f in wide]))
+    return subset.groupBy(*group).agg(*aggs)
+
+
 def scalar_metrics_of(pdf: DataFrame, fields: Sequence[Field], compat: bool = False,
-                      group: Sequence[str] = (), wanted: frozenset[str] = ALL_METRICS) -> DataFrame:
+                      group: Sequence[str] = (), wanted: frozenset[str] = ALL_METRICS,
+                      counts: DataFrame | None = None) -> DataFrame:
     """Pass A over a positional frame: one row per (group, column).
 
-    Two aggregates share the work.  Everything with a fixed-width buffer
-    (counts, lengths, moments, min/max of numbers, dates, timestamps) runs as
-    one code-generated hash aggregate.  Min/max of strings, binary, nested
-    values and wide decimals need a sort-based aggregate; they run apart, over
-    only their columns, so they do not drag the rest onto the slower path.
-    The two one-row (or one-row-per-group) results are joined.
+    Everything with a fixed-width buffer (counts, lengths, moments, min/max
+    of numbers, dates, timestamps) runs as one code-generated hash aggregate.
+    Min/max of strings, binary, nested values and wide decimals need a
+    sort-based aggregate; they run apart so they do not drag the rest onto
+    the slower path: over the distinct values of materialised value
+    ``counts`` when given (``(group..., ordinal, value, n)`` of pass B), else
+    over the input rows of just those columns.  The results are joined.
     """
     if not fields:
         return pdf.sparkSession.createDataFrame([], SCALAR_SCHEMA)
@@ -155,11 +261,14 @@ def scalar_metrics_of(pdf: DataFrame, fields: Sequence[Field], compat: bool = Fa
         aggs += _aggs_for(f, compat, minmax=f not in wide, wanted=wanted)
     agg = pdf.groupBy(*group).agg(*aggs)
     if wide:
-        extremes = pdf.groupBy(*group).agg(
-            *[a for f in wide for a in _aggs_for(f, compat, minmax=True, other=False, wanted=wanted)]
-        )
+        if counts is not None:
+            extremes = _extremes_from_counts(counts, wide, compat, group)
+        else:
+            extremes = pdf.groupBy(*group).agg(
+                *[a for f in wide for a in _aggs_for(f, compat, minmax=True, other=False, wanted=wanted)]
+            )
         if group:
-            agg = join_null_safe(agg, extremes, list(group), "inner")
+            agg = join_null_safe(agg, extremes, list(group), "left")
         else:
             agg = agg.crossJoin(F.broadcast(extremes))
     names = set(agg.columns)
@@ -351,8 +460,6 @@ def column_profile(
     if unknown:
         raise ValueError(f"unknown metrics {sorted(unknown)}")
     pdf, fields = positional(df)
-    a = scalar_metrics_of(pdf, fields, compat, wanted=wanted)
-    out = a
     need_counts = bool(fields) and bool(wanted & {"duplicate_count", "distinct_count"} or
                                         ("median" in wanted and not compat))
     # Medians alone need only the numeric columns' value counts.
@@ -360,6 +467,10 @@ def column_profile(
         f for f in fields if cells.is_numeric(f.dtype)
     ]
     vc = materialize(value_counts_of(pdf, counted)) if need_counts and counted else None
+    # Materialised counts of every column also serve the variable-width min/max.
+    reuse = vc is not None and counted is fields and df.sparkSession.sparkContext.getCheckpointDir()
+    a = scalar_metrics_of(pdf, fields, compat, wanted=wanted, counts=vc if reuse else None)
+    out = a
     if wanted & {"duplicate_count", "distinct_count"} and fields:
         out = out.join(dup_distinct_of(vc), "ordinal", "left")
     else:
