@@ -103,7 +103,10 @@ def rank_select(
         *[F.col(f"t.{k}").alias(k) for k in keys], "t.rank", *[F.col(f"t.{c}") for c in extra], "s.b", "s.start"
     )
     # Only the rows of wanted buckets go on, each tagged with the rank it serves.
-    cand = vb.where(F.col("n") > 0).join(hits, keys + ["b"])
+    # The explicit partition count keeps one range per task instead of letting
+    # small shuffles be coalesced into a single sorting task.
+    parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    cand = vb.where(F.col("n") > 0).join(hits, keys + ["b"]).repartition(parts, *keys, "b", "rank")
     inside = Window.partitionBy(*keys, "b", "rank").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
     cum = F.col("start") + F.sum("n").over(inside)
     picked = cand.withColumn("cum", cum).where(
