@@ -11,8 +11,8 @@
 * **Pass C** (:mod:`tablepulse.operators.ranks`): exact medians.
 
 The passes meet in joins of ``C``-row tables.  ``compat=True`` reproduces the
-original profiler's reporting rules (NaN aggregated, its median rule, zeros for
-not-applicable metrics) for continuity with older reports.
+legacy reporting rules (NaN aggregated, a rank-based median rule, zeros for
+not-applicable metrics) for continuity with reports made under those rules.
 """
 
 from __future__ import annotations
@@ -368,7 +368,7 @@ def medians_of(vc: DataFrame, fields: Sequence[Field], group: Sequence[str] = ()
 
 def compat_medians_of(pdf: DataFrame, fields: Sequence[Field],
                       bucket_rows: int = ranks.DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """The original profiler's median: descending ranks over all rows (NaN first,
+    """The legacy median: descending ranks over all rows (NaN first,
     NULL last); rank ``N div 2`` for odd ``N``, the mean of ranks ``N/2`` and
     ``N/2 + 1`` for even ``N``; NULL if a rank is 0 or lands on NULL."""
     nums = [f for f in fields if cells.is_compat_numeric(f.dtype)]
