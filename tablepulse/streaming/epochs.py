@@ -68,3 +68,41 @@ def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     return changes.groupBy(*keys).agg(
         *[F.max_by(F.col(v), F.col("_epoch")).alias(v) for v in values]
     )
+
+
+def _snapshots(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Batch id -> complete snapshot folder (newest totals up to that batch)."""
+    out: dict[int, str] = {}
+    for name in files.list_names(spark, folder):
+        if name.startswith("snapshot=") and files.exists(spark, f"{folder}/{name}/_SUCCESS"):
+            out.setdefault(int(name[len("snapshot="):].split("-", 1)[0]), f"{folder}/{name}")
+    return out
+
+
+def read_totals(spark: SparkSession, folder: str, keys: list[str], schema: str) -> DataFrame:
+    """Newest total per key from update-mode outputs: the newest snapshot plus
+    the epochs after it, so reading does not grow with the whole history."""
+    snaps = _snapshots(spark, folder)
+    start = max(snaps) if snaps else -1
+    later = [p for b, p in _complete_epochs(spark, folder).items() if b > start]
+    paths = ([snaps[start]] if snaps else []) + later
+    if not paths:
+        return latest_per_key(spark.createDataFrame([], f"{schema}, _epoch bigint"), keys)
+    return latest_per_key(spark.read.parquet(*paths), keys)
+
+
+def compact(spark: SparkSession, folder: str, keys: list[str], schema: str) -> None:
+    """Write the newest totals up to the last complete epoch as one snapshot.
+
+    Readers then start from the snapshot; the epochs it covers stay where
+    they are (they are the query's output history) but are no longer read.
+    """
+    epochs = _complete_epochs(spark, folder)
+    if not epochs:
+        return
+    last = max(epochs)
+    snaps = _snapshots(spark, folder)
+    if snaps and max(snaps) >= last:
+        return
+    totals = read_totals(spark, folder, keys, schema).withColumn("_epoch", F.lit(last).cast("bigint"))
+    totals.write.mode("errorifexists").parquet(f"{folder}/snapshot={last}-{uuid.uuid4().hex[:8]}")

@@ -11,7 +11,9 @@ no watermark is set; per-day state is bounded by the number of calendar days.
   columns followed by a count (distinct records).
 * :class:`StreamingColumnProfile` - one global aggregate (counts, mean,
   variance per column) and value counts per ``(column, value)`` in update
-  mode; each update carries the running total for its value.
+  mode; each update carries the running total for its value, and
+  :meth:`StreamingColumnProfile.compact` folds the updates into a snapshot
+  that later reads start from.
 * :class:`StreamingMissingByDay` - rows and missing cells per UTC day of an
   event-time column, update mode.
 """
@@ -28,7 +30,7 @@ from tablepulse.functions import cells
 from tablepulse.operators.columns import Field, parse_key, positional
 from tablepulse.operators.health import HEALTH_COLUMNS, health_from_counts, missing_count_aggs
 from tablepulse.operators.profile import unpivot_keys
-from tablepulse.streaming.epochs import epoch_writer, latest_per_key, latest_snapshot, read_epochs
+from tablepulse.streaming.epochs import compact, epoch_writer, latest_snapshot, read_totals
 
 
 class _Streaming:
@@ -112,6 +114,10 @@ class StreamingColumnProfile(_Streaming):
         self._start("values", counts, "update", trigger)
         return self.queries
 
+    def compact(self) -> None:
+        """Fold the value-count changes written so far into one snapshot."""
+        compact(self.spark, f"{self.output}/values", ["ordinal", "value"], "ordinal int, value string, n bigint")
+
     def result(self) -> DataFrame:
         cols = ["N bigint"] + [f"m{f.ordinal} bigint" for f in self.fields]
         for f in self.fields:
@@ -133,8 +139,8 @@ class StreamingColumnProfile(_Streaming):
             ]
         )
         per_col = scalars.select(F.inline(rows))
-        changes = read_epochs(self.spark, f"{self.output}/values", "ordinal int, value string, n bigint")
-        totals = latest_per_key(changes, ["ordinal", "value"])
+        totals = read_totals(self.spark, f"{self.output}/values", ["ordinal", "value"],
+                             "ordinal int, value string, n bigint")
         dd = totals.groupBy("ordinal").agg(
             F.count("value").cast("bigint").alias("distinct_count"),
             F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).cast("bigint").alias("duplicate_count"),
@@ -177,8 +183,7 @@ class StreamingMissingByDay(_Streaming):
 
     def result(self) -> DataFrame:
         schema = ", ".join(["day date", "N bigint"] + [f"m{f.ordinal} bigint" for f in self.fields])
-        changes = read_epochs(self.spark, f"{self.output}/by_day", schema)
-        totals = latest_per_key(changes, ["day"])
+        totals = read_totals(self.spark, f"{self.output}/by_day", ["day"], schema)
         rows = F.array(
             *[
                 F.struct(

@@ -50,7 +50,10 @@ def test_streaming_profile_and_days_equal_batch(spark, sf0001, tmp_out):
     check = StreamingColumnProfile(stream, os.path.join(tmp_out, "ck1"), os.path.join(tmp_out, "o1"))
     check.start()
     check.await_all()
+    before = rows_by(check.result(), "column_name")
+    check.compact()
     got = rows_by(check.result(), "column_name")
+    assert got == before
     want = rows_by(profile.column_profile(tp), "column_name")
     for col, w in want.items():
         for metric in ("present_count", "missing_count", "distinct_count", "duplicate_count", "mean", "variance"):
