@@ -60,3 +60,32 @@ def duplicate_records_under_new_keys(
         F.col("ids").alias(f"{kname}s"),
         F.col("n_ids").cast("bigint").alias("n_ids"),
     )
+
+
+def key_conflicts(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """Keys held by more than one row, with how their rows differ.
+
+    Returns the key columns, ``rows`` (rows with that key), ``distinct_records``
+    (distinct values of the other columns among them, NULL equal to NULL, NaN
+    to NaN, maps by content) and ``kind``: ``'repeat'`` when every row of the
+    key is the same record, ``'conflict'`` when the rows disagree (a revised
+    value loaded again under the same key).  One aggregation by key; a hot
+    key is pre-aggregated on every task before the shuffle.
+    """
+    keys = parse_key(key, df.columns)
+    if not keys:
+        raise ValueError("key_conflicts needs at least one key column")
+    pdf, fields = positional(df)
+    key_fields = [next(f for f in fields if f.name == k) for k in keys]
+    others = [f for f in fields if f.name not in keys]
+    record = F.struct(*[cells.grouping_form(f.col, f.dtype).alias(f.col_name) for f in others]) if others else F.lit(0)
+    per_key = pdf.groupBy(*[f.col_name for f in key_fields]).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(record).alias("distinct_records"),
+    ).where(F.col("rows") > 1)
+    return per_key.select(
+        *[F.col(f.col_name).alias(f.name) for f in key_fields],
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col("distinct_records").cast("bigint").alias("distinct_records"),
+        F.when(F.col("distinct_records") > 1, F.lit("conflict")).otherwise(F.lit("repeat")).alias("kind"),
+    )

@@ -304,6 +304,11 @@ def trade_print_top_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return duplicates.top_duplicate_values(_tp(spark, root), 5)
 
 
+def daily_bar_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Bars sharing (ticker, trade_date): exact re-loads versus revised values."""
+    return duplicates.key_conflicts(_db(spark, root), "ticker, trade_date")
+
+
 def security_records_under_new_ids(spark: SparkSession, root: str) -> DataFrame:
     return duplicates.duplicate_records_under_new_keys(_sec(spark, root), "security_id")
 

@@ -130,3 +130,22 @@ def test_health_by_group_null_group(spark):
     df = spark.createDataFrame([(None, 1), (None, 1), ("a", 2)], "g string, v int")
     got = {r["g"]: r for r in health.table_health_by(df, ["g"]).collect()}
     assert got[None]["row_count"] == 2 and got[None]["uniqueness_pct"] == 50.0
+
+
+def test_key_conflicts_match_brute_force(spark, sf001):
+    path = f"{sf001}/daily_bars.parquet"
+    got = {(r["ticker"], r["trade_date"]): r for r in
+           duplicates.key_conflicts(spark.read.parquet(path), "ticker, trade_date").collect()}
+    table = pq.read_table(path)
+    cols = [(table.column(i).to_pylist(), f.type) for i, f in enumerate(table.schema)
+            if f.name not in ("ticker", "trade_date")]
+    groups = defaultdict(list)
+    for r, key in enumerate(zip(table.column("ticker").to_pylist(), table.column("trade_date").to_pylist())):
+        groups[key].append(tuple(brute._norm(v[r], t) for v, t in cols))
+    want = {k: v for k, v in groups.items() if len(v) > 1}
+    assert set(got) == set(want)
+    for k, records in want.items():
+        g = got[k]
+        assert g["rows"] == len(records) and g["distinct_records"] == len(set(records))
+        assert g["kind"] == ("conflict" if len(set(records)) > 1 else "repeat")
+    assert {g["kind"] for g in got.values()} == {"conflict", "repeat"}
