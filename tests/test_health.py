@@ -106,6 +106,18 @@ def test_health_matches_brute_force(spark, sf001, table):
     assert close(got["uniqueness_pct"], 100 * d / n)
 
 
+@pytest.mark.parametrize("table", ["trade_prints", "daily_bars", "securities", "countries", "feed_lines"])
+def test_health_matches_brute_force_on_odd_rows(spark, data_dir, table):
+    path = f"{data_dir}/odd/{table}.parquet"
+    got = _row(health.table_health(spark.read.parquet(path), KEYS[table]))
+    prof = brute.profile(path)
+    n = pq.read_metadata(path).num_rows
+    present = sum(r["present_count"] for r in prof.values())
+    assert got["row_count"] == n
+    assert close(got["completeness_pct"], 100 * present / (n * len(prof)))
+    assert close(got["uniqueness_pct"], 100 * brute.distinct_rows(path, KEYS[table]) / n)
+
+
 def test_health_by_day_matches_brute_force(spark, sf001):
     path = f"{sf001}/trade_prints.parquet"
     got = {r["trade_day"]: r for r in health.table_health_by(spark.read.parquet(path), ["trade_day"], "print_id").collect()}
@@ -115,7 +127,7 @@ def test_health_by_day_matches_brute_force(spark, sf001):
     rows_by_day = defaultdict(list)
     for r, d in enumerate(days):
         rows_by_day[d].append(r)
-    for day in list(rows_by_day)[:40]:
+    for day in rows_by_day:
         rows = rows_by_day[day]
         present = sum(1 for vals, t, _ in cols for r in rows if not brute.missing(vals[r], t))
         distinct = len({tuple(brute._norm(vals[r], t) for vals, t, name in cols if name != "print_id") for r in rows})
