@@ -48,6 +48,9 @@ PROFILE_COLUMNS = [
 
 ALL_METRICS = frozenset(PROFILE_COLUMNS[3:])
 
+# Columns per pass-A aggregate; wider tables are measured in chunks of this many.
+PASS_A_COLUMNS = 24
+
 
 
 def _null(type_name: str) -> Column:
@@ -251,6 +254,18 @@ def scalar_metrics_of(pdf: DataFrame, fields: Sequence[Field], compat: bool = Fa
     """
     if not fields:
         return pdf.sparkSession.createDataFrame([], SCALAR_SCHEMA)
+    if len(fields) > PASS_A_COLUMNS:
+        # One aggregate over hundreds of columns outgrows whole-stage code
+        # generation; chunks of columns each stay compiled.  A chunk reads only
+        # its own columns, so the bytes read stay those of one scan.
+        parts = [
+            scalar_metrics_of(pdf, fields[i:i + PASS_A_COLUMNS], compat, group, wanted, counts)
+            for i in range(0, len(fields), PASS_A_COLUMNS)
+        ]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
     wants_extremes = bool(wanted & {"min_value", "max_value"})
     wide = [
         f for f in fields
