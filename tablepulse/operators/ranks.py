@@ -105,7 +105,9 @@ def rank_select(
     # Only the rows of wanted buckets go on, each tagged with the rank it serves.
     # The explicit partition count keeps one range per task instead of letting
     # small shuffles be coalesced into a single sorting task.
-    parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spark = counts.sparkSession
+    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions", "200")),
+                4 * spark.sparkContext.defaultParallelism)
     cand = vb.where(F.col("n") > 0).join(hits, keys + ["b"]).repartition(parts, *keys, "b", "rank")
     inside = Window.partitionBy(*keys, "b", "rank").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
     cum = F.col("start") + F.sum("n").over(inside)
