@@ -7,9 +7,12 @@ and returns the result over all rows of its table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablepulse.llm.jaccard_join import similarity_components
+from tablepulse.llm.packing import pack_documents
+from tablepulse.llm.toxicity import fit, toxicity_score
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,3 +22,22 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with its number of shingles and the smallest document that near-duplicate links lead to."""
     return similarity_components(_table(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in the training sequences, with a checksum of its token ids."""
+    pieces = pack_documents(_table(spark, folder, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def held_out(id_col: str = "doc_id") -> Column:
+    """True for the fifth of the ids whose labels are kept for measuring a classifier, never for training it."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, from a model that never saw the held-out labels."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = fit(documents, labels.where(~held_out()))
+    scored = documents.select("doc_id", held_out().alias("held_out"), toxicity_score(model, documents).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
