@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablepulse.llm.jaccard_join import similarity_components
+from tablepulse.llm.neighbours import nearest_neighbours
 from tablepulse.llm.packing import pack_documents
 from tablepulse.llm.toxicity import fit, toxicity_score
 
@@ -41,3 +42,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = fit(documents, labels.where(~held_out()))
     scored = documents.select("doc_id", held_out().alias("held_out"), toxicity_score(model, documents).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one, by cosine over all others."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
