@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tablepulse.llm.jaccard_join import similarity_components
 from tablepulse.llm.neighbours import nearest_neighbours
 from tablepulse.llm.packing import pack_documents
+from tablepulse.llm.page_text import main_text
 from tablepulse.llm.toxicity import fit, toxicity_score
 
 
@@ -47,3 +48,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one, by cosine over all others."""
     return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page and its length."""
+    texts = main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
