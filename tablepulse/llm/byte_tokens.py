@@ -37,7 +37,7 @@ def _visible_before(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return ~IS_SPACE[data[at - 1]] & (data[np.maximum(at - 2, 0)] != 0xC2) & ~_WIDE_SPACE[data[np.maximum(at - 3, 0)]]
 
 
-def _ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Indices starts[0] .. starts[0] + lengths[0] - 1, then those of the next run, and so on."""
     before = np.cumsum(lengths) - lengths
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
@@ -61,7 +61,7 @@ def encode_texts(data: np.ndarray, offsets: np.ndarray, path: str) -> tuple[np.n
     joins = (last - first > 1) & (data[first] == 32) & ~IS_SPACE[second] & ~_WIDE_SPACE[second] & _visible_before(data, last)
     counts = np.zeros(len(place), np.int64)
     # Pieces that start with a space and end visibly keep their ids when put in a row.
-    together = data[_ragged(first[joins], (last - first)[joins])].tobytes().decode("utf-8")
+    together = data[ragged(first[joins], (last - first)[joins])].tobytes().decode("utf-8")
     ids = np.array(encoding.encode_ordinary(together), np.uint32)
     until = np.searchsorted(np.cumsum(token_bytes[ids]), np.cumsum((last - first)[joins]), "left") + 1
     counts[joins] = np.diff(until, prepend=0)
@@ -73,4 +73,4 @@ def encode_texts(data: np.ndarray, offsets: np.ndarray, path: str) -> tuple[np.n
     begins[~joins] = int(counts[joins].sum()) + np.cumsum(counts[~joins]) - counts[~joins]
     per_piece = counts[which]
     total = np.concatenate(([0], np.cumsum(per_piece)))
-    return ids[_ragged(begins[which], per_piece)], np.diff(total[np.searchsorted(starts, offsets)])
+    return ids[ragged(begins[which], per_piece)], np.diff(total[np.searchsorted(starts, offsets)])

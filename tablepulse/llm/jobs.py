@@ -10,10 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablepulse.llm.chat_format import perspectives
+from tablepulse.llm.fingerprints import fingerprint_text, fingerprints_with_edits
 from tablepulse.llm.jaccard_join import similarity_components
+from tablepulse.llm.licenses import license_scan
 from tablepulse.llm.neighbours import nearest_neighbours
 from tablepulse.llm.packing import pack_documents
 from tablepulse.llm.page_text import main_text
+from tablepulse.llm.sentencepiece_ids import piece_ids, piece_text
 from tablepulse.llm.toxicity import fit, toxicity_score
 
 
@@ -54,3 +58,34 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page and its length."""
     texts = main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that documents are, or hold as a paragraph or line."""
+    return license_scan(_table(spark, folder, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and of its half-replaced text, and how alike they stay."""
+    rows = fingerprints_with_edits(_table(spark, folder, "documents"))
+    return rows.select(
+        "doc_id",
+        "n_chars",
+        F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
+        fingerprint_text(F.col("marks")).alias("fingerprint"),
+        fingerprint_text(F.col("edited_marks")).alias("edited_fingerprint"),
+        "near_edited",
+        "near_next",
+    )
+
+
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as training text, once with each participant as the assistant."""
+    return perspectives(_table(spark, folder, "conversations"))
+
+
+def sentencepiece_encoded(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether decoding them gives its text back."""
+    texts = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    encoded = texts.withColumn("ids", piece_ids("text"))
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), (piece_text("ids") == F.col("text")).alias("round_trip"))
