@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tablepulse.llm.components import ensure_checkpoint_dir
 from tablepulse.llm.jaccard_join import similarity_components
 from tablepulse.llm.packing import pack_documents
+from tablepulse.llm.personal_data import find_personal_data, redact
 from tablepulse.llm.toxicity import fit, toxicity_score
 
 
@@ -29,6 +30,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
+def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replace personal data in the texts by the kind of data it was."""
+    found = find_personal_data(docs.select(F.struct(*docs.columns).alias("doc"), "text"))
+    clean = found.select("doc", redact(F.col("text"), F.col("spans")).alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return clean.select(*[new.get(name, F.col("doc")[name]).alias(name) for name in docs.columns])
+
+
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents' token ids into training sequences, alike documents side by side."""
     return pack_documents(docs)
@@ -37,6 +46,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("toxicity", drop_toxic),
     ("near duplicates", drop_near_duplicates),
+    ("personal data", redact_personal_data),
     ("packing", pack),
 ]
 

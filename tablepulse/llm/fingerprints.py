@@ -53,10 +53,13 @@ def winnow(text: Column) -> Column:
         return F.slice(five, 1, F.greatest(F.size(words) - RUN_WORDS + 1, F.least(F.size(words), F.lit(1))))
 
     def windows(placed: Column) -> Column:
-        least, width = placed, 1
-        while width < WINDOW_RUNS:
-            least = _let(least, lambda x, by=width: F.zip_with(x, _ahead(x, by), lambda a, b: F.least(a, b)))
-            width *= 2
+        def halved(width: int) -> Column:
+            """Smallest entry of every ``width`` successive ones, from those of half the width."""
+            if width == 1:
+                return placed
+            return _let(halved(width // 2), lambda x: F.zip_with(x, _ahead(x, width // 2), lambda a, b: F.least(a, b)))
+
+        least = halved(WINDOW_RUNS)
         return F.array_distinct(F.slice(least, 1, F.greatest(F.size(placed) - WINDOW_RUNS + 1, F.least(F.size(placed), F.lit(1)))))
 
     words = F.transform(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), lambda w: F.xxhash64(w))

@@ -17,6 +17,7 @@ from tablepulse.llm.licenses import license_scan
 from tablepulse.llm.neighbours import nearest_neighbours
 from tablepulse.llm.packing import pack_documents
 from tablepulse.llm.page_text import main_text
+from tablepulse.llm.personal_data import RULES, find_personal_data, spans_text
 from tablepulse.llm.sentencepiece_ids import piece_ids, piece_text
 from tablepulse.llm.toxicity import fit, toxicity_score
 
@@ -89,3 +90,12 @@ def sentencepiece_encoded(spark: SparkSession, folder: str) -> DataFrame:
     texts = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     encoded = texts.withColumn("ids", piece_ids("text"))
     return encoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), (piece_text("ids") == F.col("text")).alias("round_trip"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: how much of each fixed format, and where all of it stands."""
+    found = find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
+    kinds = F.transform("base_spans", lambda s: s["kind"])
+    counts = [(F.size("base_spans") - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(RULES)]
+    digest = F.sha2(spans_text(F.col("base_spans")).cast("binary"), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), spans_text(F.col("spans")).alias("spans"))
