@@ -113,13 +113,19 @@ def fingerprints_with_edits(documents: DataFrame, id_col: str = "doc_id", text_c
     """
     texts = documents.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     following = next_ids(texts.select("id", F.length("text").alias("chars")))
-    marked = texts.withColumn("marks", winnow(F.col("text"))).repartition("id")
-    donors = marked.join(following.select(F.col("next_id").alias("id"), F.col("id").alias("to"), F.expr("chars div 2").cast("int").alias("take")), "id")
-    donors = donors.select("to", F.struct(F.left("text", "take").alias("text"), F.col("marks")).alias("next")).groupBy(F.col("to").alias("id")).agg(F.min("next").alias("next"))
+    marked = texts.withColumn("marks", winnow(F.col("text")))
+    # One shuffle by id serves both the texts and the beginnings that they lend to others.
+    keyed = marked.where("id is not null").repartition("id")
+    lends = following.select(F.col("next_id").alias("id"), F.col("id").alias("to"), F.expr("chars div 2").cast("int").alias("take"))
+    donors = keyed.join(lends, "id").select(F.col("to").alias("id"), F.struct(F.left("text", "take").alias("text"), "marks").alias("next"))
+    donors = donors.groupBy("id").agg(F.min("next").alias("next"))
+    nothing = F.lit(None).cast("struct<text:string,marks:array<bigint>>").alias("next")
+    both = keyed.join(donors, "id", "left").select("id", "text", "marks", "next")
+    both = both.unionByName(marked.where("id is null").select("id", "text", "marks", nothing))
     chars = F.length("text")
     half = F.floor(chars / 2).cast("int")
     edited = F.concat(F.left("text", chars - half), F.left(F.coalesce("next.text", F.lit("")), half))
-    both = marked.join(donors, "id", "left").select("id", chars.cast("long").alias("n_chars"), edited.alias("edited_text"), "marks", F.coalesce("next.marks", F.array().cast("array<bigint>")).alias("next_marks"))
+    both = both.select("id", chars.cast("long").alias("n_chars"), edited.alias("edited_text"), "marks", F.coalesce("next.marks", F.array().cast("array<bigint>")).alias("next_marks"))
     both = both.withColumn("edited_marks", winnow(F.col("edited_text")))
     return both.select(
         F.col("id").alias(id_col),

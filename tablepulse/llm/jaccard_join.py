@@ -183,7 +183,11 @@ def similarity_components(documents: DataFrame, id_col: str = "doc_id", text_col
     classes = sketches.where("n_shingles > 0 and id is not null").groupBy(*same).agg(F.min(F.struct("id", "blocks")).alias("least"))
     blocks = classes.select(F.explode("least.blocks").alias("block"), F.col("least.id").alias("id"))
     shared = F.col("shared") * 100 >= F.col("total") * percent
-    stars = _verified(_star_pairs(blocks), texts).checkpoint()
+    pairs = _star_pairs(blocks).checkpoint()
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    # Only texts with a partner are compared; the others are read and left behind once.
+    texts = texts.join(paired, "id", "left_semi").checkpoint()
+    stars = _verified(pairs, texts).checkpoint()
     rest = _verified(_open_pairs(stars, shared, percent), texts)
     components = connected_components(stars.union(rest).where(shared).select("a", "b"))
     joined = (
