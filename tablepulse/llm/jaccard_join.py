@@ -30,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,26 +90,39 @@ def _frequent_shingles(texts: DataFrame) -> np.ndarray:
     return found.column(0).to_numpy().astype(np.int64).view(np.uint64)
 
 
-def _sketched(texts: DataFrame, percent: int) -> DataFrame:
-    """``(id, n_shingles, set_high, set_low, blocks)`` of every row of ``(id, text)``."""
+def _sets(texts: DataFrame) -> DataFrame:
+    """``(id, n_shingles, set_high, set_low)`` of every row of ``(id, text)``; equal sets have equal numbers."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(len(found), *_set_hash(found)) for found in shingle_sets(batch.column(1))]
+            columns = np.array(rows, np.int64).reshape(-1, 3).T
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)], ["id", "n_shingles", "set_high", "set_low"])
+
+    return texts.mapInArrow(describe, "id long, n_shingles long, set_high long, set_low long")
+
+
+def _set_hash(shingles: np.ndarray) -> np.ndarray:
+    return np.array([mix(shingles + np.uint64(1)).sum(dtype=np.uint64), np.bitwise_xor.reduce(shingles)], np.uint64).view(np.int64)
+
+
+def _blocks(texts: DataFrame, percent: int) -> DataFrame:
+    """``(id, set_high, set_low, blocks)`` of every text that has shingles."""
     frequent = texts.sparkSession.sparkContext.broadcast(np.packbits(_frequency_flags(_frequent_shingles(texts))))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flags = np.unpackbits(frequent.value).view(bool)
         for batch in batches:
-            sizes, sums, parities, keys = [], [], [], []
+            hashes, keys = [], []
             for found in shingle_sets(batch.column(1)):
-                sizes.append(len(found))
-                sums.append(mix(found + np.uint64(1)).sum(dtype=np.uint64))
-                parities.append(np.bitwise_xor.reduce(found))
+                hashes.append(_set_hash(found))
                 keys.append(block_keys(found, flags, percent).view(np.int64))
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             blocks = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*keys, np.zeros(0, np.int64)])))
-            columns = [batch.column(0), pa.array(sizes, pa.int64())]
-            columns += [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (sums, parities)]
-            yield pa.RecordBatch.from_arrays([*columns, blocks], ["id", "n_shingles", "set_high", "set_low", "blocks"])
+            high, low = np.array(hashes, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(high), pa.array(low), blocks], ["id", "set_high", "set_low", "blocks"])
 
-    return texts.mapInArrow(sketch, "id long, n_shingles long, set_high long, set_low long, blocks array<long>")
+    return texts.mapInArrow(sketch, "id long, set_high long, set_low long, blocks array<long>").where(F.size("blocks") > 0)
 
 
 def _star_pairs(blocks: DataFrame) -> DataFrame:
@@ -136,13 +150,30 @@ def _star_pairs(blocks: DataFrame) -> DataFrame:
     return rows.mapInArrow(pair, "a long, b long").distinct()
 
 
+def _unpacked(column: pa.Array) -> pa.Array:
+    open_ = zstandard.ZstdDecompressor().decompress
+    return pa.array([open_(x) for x in column.to_pylist()], pa.binary()).cast(pa.string())
+
+
+def _packed(texts: DataFrame) -> DataFrame:
+    """``(id, text)`` with the texts compressed, as they travel once per pair."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        close = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            packed = [close((text or "").encode("utf-8")) for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["id", "text"])
+
+    return texts.mapInArrow(pack, "id long, text binary")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``(a, b, shared, total)``: sizes of the intersection and union of the two shingle sets."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shared, total = [], []
-            for x, y in zip(shingle_sets(batch.column(2)), shingle_sets(batch.column(3)), strict=True):
+            for x, y in zip(*(shingle_sets(_unpacked(batch.column(i))) for i in (2, 3)), strict=True):
                 both = np.concatenate([x, y])
                 both.sort()
                 shared.append(int(np.count_nonzero(both[1:] == both[:-1])))
@@ -178,25 +209,25 @@ def similarity_components(documents: DataFrame, id_col: str = "doc_id", text_col
     """
     ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = _sketched(texts, percent).checkpoint()
-    same = ["n_shingles", "set_high", "set_low"]
-    classes = sketches.where("n_shingles > 0 and id is not null").groupBy(*same).agg(F.min(F.struct("id", "blocks")).alias("least"))
+    sets = _sets(texts).checkpoint()
+    same = ["set_high", "set_low"]
+    classes = _blocks(texts.where("id is not null"), percent).groupBy(*same).agg(F.min(F.struct("id", "blocks")).alias("least"))
     blocks = classes.select(F.explode("least.blocks").alias("block"), F.col("least.id").alias("id"))
     shared = F.col("shared") * 100 >= F.col("total") * percent
     pairs = _star_pairs(blocks).checkpoint()
     paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     # Only texts with a partner are compared; the others are read and left behind once.
-    texts = texts.join(paired, "id", "left_semi").checkpoint()
+    texts = _packed(texts.join(paired, "id", "left_semi")).checkpoint()
     stars = _verified(pairs, texts).checkpoint()
     rest = _verified(_open_pairs(stars, shared, percent), texts)
     components = connected_components(stars.union(rest).where(shared).select("a", "b"))
     joined = (
-        sketches.where("n_shingles > 0 and id is not null")
+        sets.where("n_shingles > 0 and id is not null")
         .groupBy(*same)
         .agg(F.min("id").alias("node"))
         .join(components, "node", "left")
         .select(*same, F.coalesce("component", "node").alias("component"))
     )
-    return sketches.drop("blocks").join(joined, same, "left").select(
+    return sets.join(joined, same, "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")
     )
