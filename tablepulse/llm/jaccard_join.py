@@ -45,6 +45,7 @@ LEAST_BLOCKS = 256
 SAMPLE_TEXTS = 8192
 FREQUENT_IN = 3
 _FLAG_BITS = 25
+BITMAP_BITS = 26
 _TOP = np.uint64(1 << 63)
 
 
@@ -155,16 +156,66 @@ def _unpacked(column: pa.Array) -> pa.Array:
     return pa.array([open_(x) for x in column.to_pylist()], pa.binary()).cast(pa.string())
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit per place, flipped by every shingle that falls on it; at least twice as many places as shingles."""
+    bits = max(6, (2 * len(shingles)).bit_length())
+    return np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits) & 1
+
+
+def may_link(x: np.ndarray, n: int, y: np.ndarray, m: int, percent: int) -> bool:
+    """Whether the sketches of sets of ``n`` and ``m`` shingles leave a link possible; no link is ruled out."""
+    small, large = (x, y) if len(x) <= len(y) else (y, x)
+    folded = large.reshape(len(small), -1).sum(axis=1) & 1
+    return int(np.count_nonzero(folded != small)) <= (n + m) * (100 - percent) // (100 + percent)
+
+
 def _packed(texts: DataFrame) -> DataFrame:
-    """``(id, text)`` with the texts compressed, as they travel once per pair."""
+    """``(id, n, sketch, text)`` with the texts compressed, as they travel once per pair."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         close = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
             packed = [close((text or "").encode("utf-8")) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["id", "text"])
+            sets = list(shingle_sets(batch.column(1)))
+            sketches = [np.packbits(parity_sketch(found).astype(np.uint8)).tobytes() for found in sets]
+            columns = [pa.array([len(found) for found in sets], pa.int64()), pa.array(sketches, pa.binary()), pa.array(packed, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n", "sketch", "text"])
+
+    return texts.mapInArrow(pack, "id long, n long, sketch binary, text binary")
+
+
+def _possible(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sketches are no further apart than those of linked texts can be."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, _, n, m, x, y = (column.to_pylist() for column in batch.columns)
+            unpacked = ([np.unpackbits(np.frombuffer(v, np.uint8)) for v in side] for side in (x, y))
+            kept = [may_link(a, i, b, j, percent) for a, i, b, j in zip(next(unpacked), n, next(unpacked), m, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    left = texts.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a"))
+    right = texts.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b"))
+    rows = pairs.join(right, "b").join(left, "a").select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b")
+    return rows.mapInArrow(compare, "a long, b long").distinct()
+
+
+def _with_ids(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts whose id is in ``ids``, past a bitmap of fixed size that keeps most others out of the shuffle."""
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << BITMAP_BITS)) + 1
+    parts = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bitmap = bytearray(1 << (BITMAP_BITS - 3))
+    for row in parts.collect():  # at most 2**BITMAP_BITS bits
+        at = (row["part"] - 1) * len(row["bits"])
+        bitmap[at : at + len(row["bits"])] = row["bits"]
+    shared = texts.sparkSession.sparkContext.broadcast(bytes(bitmap))
+
+    @F.arrow_udf("boolean")
+    def listed(places: pa.Array) -> pa.Array:
+        at = places.to_numpy(zero_copy_only=False) - 1
+        return pa.array((np.frombuffer(shared.value, np.uint8)[at >> 3] >> (at & 7)) & 1 == 1)
 
-    return texts.mapInArrow(pack, "id long, text binary")
+    return texts.where("id is not null").where(listed(place)).join(ids, "id", "left_semi")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -217,9 +268,9 @@ def similarity_components(documents: DataFrame, id_col: str = "doc_id", text_col
     pairs = _star_pairs(blocks).checkpoint()
     paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     # Only texts with a partner are compared; the others are read and left behind once.
-    texts = _packed(texts.join(paired, "id", "left_semi")).checkpoint()
+    texts = _packed(_with_ids(texts, paired)).checkpoint()
     stars = _verified(pairs, texts).checkpoint()
-    rest = _verified(_open_pairs(stars, shared, percent), texts)
+    rest = _verified(_possible(_open_pairs(stars, shared, percent), texts, percent), texts)
     components = connected_components(stars.union(rest).where(shared).select("a", "b"))
     joined = (
         sets.where("n_shingles > 0 and id is not null")
