@@ -92,15 +92,18 @@ def _frequent_shingles(texts: DataFrame) -> np.ndarray:
 
 
 def _sets(texts: DataFrame) -> DataFrame:
-    """``(id, n_shingles, set_high, set_low)`` of every row of ``(id, text)``; equal sets have equal numbers."""
+    """``(id, n_shingles, set_high, set_low, sketch)`` of every row of ``(id, text)``; equal sets have equal numbers."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(found), *_set_hash(found)) for found in shingle_sets(batch.column(1))]
-            columns = np.array(rows, np.int64).reshape(-1, 3).T
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)], ["id", "n_shingles", "set_high", "set_low"])
+            rows, sketches = [], []
+            for found in shingle_sets(batch.column(1)):
+                rows.append((len(found), *_set_hash(found)))
+                sketches.append(np.packbits(parity_sketch(found).astype(np.uint8)).tobytes())
+            columns = [batch.column(0), *map(pa.array, np.array(rows, np.int64).reshape(-1, 3).T), pa.array(sketches, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_high", "set_low", "sketch"])
 
-    return texts.mapInArrow(describe, "id long, n_shingles long, set_high long, set_low long")
+    return texts.mapInArrow(describe, "id long, n_shingles long, set_high long, set_low long, sketch binary")
 
 
 def _set_hash(shingles: np.ndarray) -> np.ndarray:
@@ -162,42 +165,40 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits) & 1
 
 
-def may_link(x: np.ndarray, n: int, y: np.ndarray, m: int, percent: int) -> bool:
-    """Whether the sketches of sets of ``n`` and ``m`` shingles leave a link possible; no link is ruled out."""
+def least_distance(x: np.ndarray, n: int, y: np.ndarray, m: int) -> float:
+    """Smallest Jaccard distance that the sketches of sets of ``n`` and ``m`` shingles allow."""
     small, large = (x, y) if len(x) <= len(y) else (y, x)
     folded = large.reshape(len(small), -1).sum(axis=1) & 1
-    return int(np.count_nonzero(folded != small)) <= (n + m) * (100 - percent) // (100 + percent)
+    differ = int(np.count_nonzero(folded != small))
+    return 2 * differ / (n + m + differ)
 
 
-def _packed(texts: DataFrame) -> DataFrame:
-    """``(id, n, sketch, text)`` with the texts compressed, as they travel once per pair."""
+def _bounded(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(a, b, least)`` with the smallest distance that each pair's sketches allow."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        close = zstandard.ZstdCompressor(level=3).compress
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [close((text or "").encode("utf-8")) for text in batch.column(1).to_pylist()]
-            sets = list(shingle_sets(batch.column(1)))
-            sketches = [np.packbits(parity_sketch(found).astype(np.uint8)).tobytes() for found in sets]
-            columns = [pa.array([len(found) for found in sets], pa.int64()), pa.array(sketches, pa.binary()), pa.array(packed, pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n", "sketch", "text"])
+            _, _, n, m, x, y = (column.to_pylist() for column in batch.columns)
+            x, y = ([np.unpackbits(np.frombuffer(v, np.uint8)) for v in side] for side in (x, y))
+            least = [least_distance(a, i, b, j) for a, i, b, j in zip(x, n, y, m, strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(least, pa.float64())], ["a", "b", "least"])
 
-    return texts.mapInArrow(pack, "id long, n long, sketch binary, text binary")
+    left = sets.select(F.col("id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("sketch").alias("sketch_a"))
+    right = sets.select(F.col("id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("sketch").alias("sketch_b"))
+    rows = pairs.join(right, "b").join(left, "a").select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b")
+    return rows.mapInArrow(compare, "a long, b long, least double").groupBy("a", "b").agg(F.min("least").alias("least"))
 
 
-def _possible(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sketches are no further apart than those of linked texts can be."""
+def _packed(texts: DataFrame) -> DataFrame:
+    """``(id, text)`` with the texts compressed, as they travel once per pair."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        close = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
-            _, _, n, m, x, y = (column.to_pylist() for column in batch.columns)
-            unpacked = ([np.unpackbits(np.frombuffer(v, np.uint8)) for v in side] for side in (x, y))
-            kept = [may_link(a, i, b, j, percent) for a, i, b, j in zip(next(unpacked), n, next(unpacked), m, strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+            packed = [close((text or "").encode("utf-8")) for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["id", "text"])
 
-    left = texts.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a"))
-    right = texts.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b"))
-    rows = pairs.join(right, "b").join(left, "a").select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b")
-    return rows.mapInArrow(compare, "a long, b long").distinct()
+    return texts.mapInArrow(pack, "id long, text binary")
 
 
 def _with_ids(texts: DataFrame, ids: DataFrame) -> DataFrame:
@@ -219,7 +220,8 @@ def _with_ids(texts: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(a, b, shared, total)``: sizes of the intersection and union of the two shingle sets."""
+    """``(a, b, shared, total)``: sizes of the intersection and union of the two shingle sets, from the whole texts."""
+    texts = _packed(_with_ids(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())).checkpoint()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -237,16 +239,18 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return rows.mapInArrow(compare, "a long, b long, shared long, total long")
 
 
-def _open_pairs(stars: DataFrame, linked: Column, percent: int) -> DataFrame:
-    """Pairs under one centre that the verified distances to it leave open.
+def _open_pairs(stars: DataFrame, percent: int) -> DataFrame:
+    """Pairs under one centre that the distances ``least`` to ``most`` of both ends to it leave open.
 
     With both linked to the centre they are in its component already; with
     distances further apart than the threshold they cannot be linked.
     """
-    near = stars.select("a", F.col("b").alias("x"), (1 - F.col("shared") / F.col("total")).alias("dx"), linked.alias("lx"))
-    far = near.where(~F.col("lx")).select("a", F.col("x").alias("y"), F.col("dx").alias("dy"))
-    open_ = (F.abs(F.col("dx") - F.col("dy")) <= 1 - percent / 100 + 1e-9) & (F.col("lx") | (F.col("x") < F.col("y")))
-    return near.join(far, "a").where(open_ & (F.col("x") != F.col("y"))).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    limit = 1 - percent / 100 + 1e-9
+    x = stars.select("a", F.col("b").alias("x"), F.col("least").alias("x0"), F.col("most").alias("x1"), F.col("linked").alias("lx"))
+    y = stars.where("not linked").select("a", F.col("b").alias("y"), F.col("least").alias("y0"), F.col("most").alias("y1"))
+    near = F.greatest(F.col("x0") - F.col("y1"), F.col("y0") - F.col("x1")) <= limit
+    found = x.join(y, "a").where(near & (F.col("x") != F.col("y")) & (F.col("lx") | (F.col("x") < F.col("y"))))
+    return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def similarity_components(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -265,13 +269,15 @@ def similarity_components(documents: DataFrame, id_col: str = "doc_id", text_col
     classes = _blocks(texts.where("id is not null"), percent).groupBy(*same).agg(F.min(F.struct("id", "blocks")).alias("least"))
     blocks = classes.select(F.explode("least.blocks").alias("block"), F.col("least.id").alias("id"))
     shared = F.col("shared") * 100 >= F.col("total") * percent
-    pairs = _star_pairs(blocks).checkpoint()
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    # Only texts with a partner are compared; the others are read and left behind once.
-    texts = _packed(_with_ids(texts, paired)).checkpoint()
-    stars = _verified(pairs, texts).checkpoint()
-    rest = _verified(_possible(_open_pairs(stars, shared, percent), texts, percent), texts)
-    components = connected_components(stars.union(rest).where(shared).select("a", "b"))
+    possible = F.col("least") <= 1 - percent / 100 + 1e-9
+    pairs = _bounded(_star_pairs(blocks), sets).checkpoint()
+    links = _verified(pairs.where(possible), texts).checkpoint()
+    exact = links.groupBy("a", "b").agg(F.min(1 - F.col("shared") / F.col("total")).alias("exact"), F.max(shared).alias("linked"))
+    stars = pairs.join(exact, ["a", "b"], "left").select(
+        "a", "b", F.coalesce("exact", "least").alias("least"), F.coalesce("exact", F.lit(1.0)).alias("most"), F.coalesce("linked", F.lit(False)).alias("linked")
+    )
+    rest = _bounded(_open_pairs(stars, percent), sets).where(possible).checkpoint()
+    components = connected_components(links.union(_verified(rest, texts)).where(shared).select("a", "b"))
     joined = (
         sets.where("n_shingles > 0 and id is not null")
         .groupBy(*same)
@@ -279,6 +285,6 @@ def similarity_components(documents: DataFrame, id_col: str = "doc_id", text_col
         .join(components, "node", "left")
         .select(*same, F.coalesce("component", "node").alias("component"))
     )
-    return sets.join(joined, same, "left").select(
+    return sets.drop("sketch").join(joined, same, "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")
     )
