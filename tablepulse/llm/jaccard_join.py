@@ -174,19 +174,19 @@ def least_distance(x: np.ndarray, n: int, y: np.ndarray, m: int) -> float:
 
 
 def _bounded(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``(a, b, least)`` with the smallest distance that each pair's sketches allow."""
+    """``(a, b, least, size)``: the smallest distance that each pair's sketches allow, and the number of shingles of ``b``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, _, n, m, x, y = (column.to_pylist() for column in batch.columns)
             x, y = ([np.unpackbits(np.frombuffer(v, np.uint8)) for v in side] for side in (x, y))
             least = [least_distance(a, i, b, j) for a, i, b, j in zip(x, n, y, m, strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(least, pa.float64())], ["a", "b", "least"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(least, pa.float64()), pa.array(m, pa.int64())], ["a", "b", "least", "size"])
 
     left = sets.select(F.col("id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("sketch").alias("sketch_a"))
     right = sets.select(F.col("id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("sketch").alias("sketch_b"))
     rows = pairs.join(right, "b").join(left, "a").select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b")
-    return rows.mapInArrow(compare, "a long, b long, least double").groupBy("a", "b").agg(F.min("least").alias("least"))
+    return rows.mapInArrow(compare, "a long, b long, least double, size long").groupBy("a", "b").agg(F.min("least").alias("least"), F.max("size").alias("size"))
 
 
 def _packed(texts: DataFrame) -> DataFrame:
@@ -246,9 +246,10 @@ def _open_pairs(stars: DataFrame, percent: int) -> DataFrame:
     distances further apart than the threshold they cannot be linked.
     """
     limit = 1 - percent / 100 + 1e-9
-    x = stars.select("a", F.col("b").alias("x"), F.col("least").alias("x0"), F.col("most").alias("x1"), F.col("linked").alias("lx"))
-    y = stars.where("not linked").select("a", F.col("b").alias("y"), F.col("least").alias("y0"), F.col("most").alias("y1"))
+    x = stars.select("a", F.col("b").alias("x"), F.col("least").alias("x0"), F.col("most").alias("x1"), F.col("linked").alias("lx"), F.col("size").alias("nx"))
+    y = stars.where("not linked").select("a", F.col("b").alias("y"), F.col("least").alias("y0"), F.col("most").alias("y1"), F.col("size").alias("ny"))
     near = F.greatest(F.col("x0") - F.col("y1"), F.col("y0") - F.col("x1")) <= limit
+    near &= F.least("nx", "ny") * 100 >= F.greatest("nx", "ny") * percent
     found = x.join(y, "a").where(near & (F.col("x") != F.col("y")) & (F.col("lx") | (F.col("x") < F.col("y"))))
     return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
@@ -274,7 +275,7 @@ def similarity_components(documents: DataFrame, id_col: str = "doc_id", text_col
     links = _verified(pairs.where(possible), texts).checkpoint()
     exact = links.groupBy("a", "b").agg(F.min(1 - F.col("shared") / F.col("total")).alias("exact"), F.max(shared).alias("linked"))
     stars = pairs.join(exact, ["a", "b"], "left").select(
-        "a", "b", F.coalesce("exact", "least").alias("least"), F.coalesce("exact", F.lit(1.0)).alias("most"), F.coalesce("linked", F.lit(False)).alias("linked")
+        "a", "b", F.coalesce("exact", "least").alias("least"), F.coalesce("exact", F.lit(1.0)).alias("most"), F.coalesce("linked", F.lit(False)).alias("linked"), "size"
     )
     rest = _bounded(_open_pairs(stars, percent), sets).where(possible).checkpoint()
     components = connected_components(links.union(_verified(rest, texts)).where(shared).select("a", "b"))
