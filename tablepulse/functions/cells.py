@@ -19,10 +19,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Strings longer than this many bytes are never read as the text 'NaN'; the
-# guard keeps the NaN test O(1) for long text such as documents or pages.
-NAN_TEXT_MAX_BYTES = 64
-
 
 def kind(dt: T.DataType) -> str:
     """Coarse type family used for dispatch."""
@@ -95,12 +91,15 @@ def is_orderable(dt: T.DataType) -> bool:
 
 
 # Text that reads as NaN: optional sign, any letter case, surrounding whitespace.
-NAN_TEXT_PATTERN = r"^\s*[+-]?[Nn][Aa][Nn]\s*$"
+NAN_TEXT_PATTERN = r"^[+-]?[Nn][Aa][Nn]$"
+_WHITE = " \t\n\x0b\f\r"
 
 
 def is_nan_text(c: Column) -> Column:
     """True when a non-NULL string reads as NaN once trimmed, in any letter case."""
-    return (F.octet_length(c) <= NAN_TEXT_MAX_BYTES) & c.rlike(NAN_TEXT_PATTERN)
+    trimmed = F.btrim(c, F.lit(_WHITE))
+    # What is left of long text is not searched: 'NaN' with a sign has four bytes.
+    return (F.octet_length(trimmed) <= 4) & trimmed.rlike(NAN_TEXT_PATTERN)
 
 
 def missing(c: Column, dt: T.DataType) -> Column:

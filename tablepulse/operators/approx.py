@@ -21,6 +21,8 @@ from tablepulse.operators.columns import Field, parse_key, positional
 
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
+# Uniqueness is one figure per table, so it can afford a larger sketch.
+UNIQUENESS_RSD = 0.004
 # Rank error of quantile sketches is at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
@@ -117,7 +119,7 @@ def approx_row_uniqueness(df: DataFrame, key: str | Sequence[str] | None = None)
     non_key = [f for f in fields if f.name not in keys]
     if non_key:
         row_hash = F.xxhash64(*[cells.grouping_form(f.col, f.dtype) for f in non_key])
-        est = F.approx_count_distinct(row_hash, DISTINCT_RSD)
+        est = F.approx_count_distinct(row_hash, UNIQUENESS_RSD)
     else:
         est = F.least(F.count(F.lit(1)), F.lit(1))
     agg = pdf.agg(F.count(F.lit(1)).alias("row_count"), est.alias("d"))

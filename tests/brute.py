@@ -51,7 +51,7 @@ def missing(v, t: pa.DataType) -> bool:
     if pa.types.is_floating(t):
         return math.isnan(v)
     if pa.types.is_string(t) or pa.types.is_large_string(t):
-        return len(v.encode()) <= 64 and re.fullmatch(r"[ \t\n\x0b\f\r]*[+-]?nan[ \t\n\x0b\f\r]*", v, re.I) is not None
+        return re.fullmatch(r"[ \t\n\x0b\f\r]*[+-]?nan[ \t\n\x0b\f\r]*", v, re.I) is not None
     return False
 
 

@@ -23,6 +23,11 @@ def test_missing_strings_read_as_nan(spark):
     assert got == [True, True, True, False, False, True, False, False, True, True, True, False, False]
 
 
+def test_long_text_around_nan_is_missing_too(spark):
+    rows = [(" " * 70 + "NaN",), ("nan" + "\n" * 5000,), ("x" * 70 + "NaN",)]
+    assert _eval(spark, rows, "s string", cells.missing) == [True, True, False]
+
+
 def test_missing_floats_and_other_types(spark):
     got = _eval(spark, [(float("nan"),), (-0.0,), (float("inf"),), (None,)], "x double", cells.missing)
     assert got == [True, False, False, True]
