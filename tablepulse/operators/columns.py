@@ -37,20 +37,13 @@ class Field:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that has fewer partitions than the cluster has cores.
+    """Deal an input out to all cores, for sources that Spark can only read in one piece.
 
-    A single unsplittable file (one Parquet row group, a gzip CSV, a JDBC
-    table read without ranges) is scanned by one task, and every pass would
-    then run on one core.  Such inputs are repartitioned round-robin to the
-    default parallelism; inputs already split at least that finely (any large
-    table) are returned unchanged, so nothing is shuffled at scale.
+    A gzip file, a single Parquet row group or a JDBC table without ranges is
+    scanned by one task, and every pass would then run on one core.  This
+    shuffles all rows once, so it is the caller's choice.
     """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    return df if df.isStreaming else df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -69,10 +62,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def positional(df: DataFrame, spread_input: bool = True) -> tuple[DataFrame, list[Field]]:
+def positional(df: DataFrame, spread_input: bool = False) -> tuple[DataFrame, list[Field]]:
     """Rename every column to a positional name; return the frame and its fields.
 
-    Batch inputs with too few partitions are spread first (see :func:`spread`).
+    ``spread_input`` deals a batch input out to all cores first (see :func:`spread`).
     """
     schema = df.schema
     internal = [f"c{i}" for i in range(len(schema.fields))]

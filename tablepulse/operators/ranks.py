@@ -6,13 +6,11 @@ column into one task.  Here a rank is selected from value counts
 column within a ticker) with its multiplicity - in steps that stay
 distributed:
 
-1. **Buckets.**  A group with more than ``bucket_rows`` distinct values is
-   split into value ranges at cut points: exact percentiles of a sample of
-   its distinct values, where a value is in the sample when its hash falls
-   below the group's sampling rate.  The sample, and so the cut points,
+1. **Buckets.**  Every group is split into value ranges at cut points: one
+   distinct value in ``bucket_rows``, chosen by its hash.  The cut points
    depend only on the values, never on partitioning or task order, so every
-   recomputation (after a lost executor, say) gives the same buckets.  Cut
-   points only steer balance; the answer is exact whatever they are.
+   recomputation (after a lost executor, say) gives the same buckets.  They
+   only steer balance; the answer is exact whatever they are.
 2. **Offsets.**  A running sum over the small table of bucket totals gives
    each bucket's first rank.
 3. **Selection.**  Only the buckets holding a wanted rank are kept, and a
@@ -29,11 +27,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Distinct values one window partition may sort before its group is split.
+from tablepulse.operators.columns import join_null_safe
+
+# Distinct values in one bucket, on average; the number of buckets grows with the data.
 DEFAULT_BUCKET_ROWS = 4_000_000
-# Buckets of a split group, and the sample size per bucket behind its cut points.
-BUCKETS = 256
-SAMPLE_PER_BUCKET = 32
 _HASH_RANGE = 1 << 30
 
 
@@ -43,16 +40,21 @@ def counts_of(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _cut_points(counts: DataFrame, keys: list[str], bucket_rows: int) -> DataFrame:
-    """``(keys..., cuts)`` for the groups with more than ``bucket_rows`` distinct values."""
-    sizes = counts.groupBy(*keys).agg(F.count_if(F.col("n") > 0).alias("ndv"))
-    target = BUCKETS * SAMPLE_PER_BUCKET
-    big = sizes.where(F.col("ndv") > F.lit(bucket_rows)).select(
-        *keys, (F.least(F.lit(1.0), F.lit(float(target)) / F.col("ndv")) * F.lit(_HASH_RANGE)).alias("cut")
-    )
-    in_sample = F.pmod(F.xxhash64("x"), F.lit(_HASH_RANGE)) < F.col("cut")
-    sample = counts.join(big, keys).where(in_sample & (F.col("n") > 0))
-    fracs = [i / BUCKETS for i in range(1, BUCKETS)]
-    return sample.groupBy(*keys).agg(F.array_distinct(F.percentile("x", fracs)).alias("cuts"))
+    """``(keys..., cuts)``: about one distinct value in ``bucket_rows``, chosen by its hash."""
+    in_sample = F.pmod(F.xxhash64("x"), F.lit(_HASH_RANGE)) < F.lit(_HASH_RANGE / bucket_rows)
+    return counts.where(in_sample & (F.col("n") > 0)).groupBy(*keys).agg(F.array_sort(F.collect_set("x")).alias("cuts"))
+
+
+def _attach(rows: DataFrame, facts: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join facts about groups to the groups' rows.
+
+    For a whole-table profile the only group key is the column's ordinal, so
+    ``facts`` has a few rows per column and is broadcast: the rows stay where
+    they are.  Groups by data values can be many; Spark then picks the join by
+    size.
+    """
+    groups = [k for k in keys if k != "b"]
+    return join_null_safe(rows, F.broadcast(facts) if groups == ["ordinal"] else facts, keys, how)
 
 
 def rank_select(
@@ -80,7 +82,7 @@ def rank_select(
     )
     cuts = _cut_points(counts, keys, bucket_rows)
     no_cuts = F.array().cast("array<double>")
-    vb = counts.join(cuts, keys, "left").select(
+    vb = _attach(counts, cuts, keys, "left").select(
         *keys,
         "x",
         "n",
@@ -106,9 +108,8 @@ def rank_select(
     # The explicit partition count keeps one range per task instead of letting
     # small shuffles be coalesced into a single sorting task.
     spark = counts.sparkSession
-    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions", "200")),
-                4 * spark.sparkContext.defaultParallelism)
-    cand = vb.where(F.col("n") > 0).join(hits, keys + ["b"]).repartition(parts, *keys, "b", "rank")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    cand = _attach(vb.where(F.col("n") > 0), hits, [*keys, "b"], "inner").repartition(parts, *keys, "b", "rank")
     inside = Window.partitionBy(*keys, "b", "rank").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
     cum = F.col("start") + F.sum("n").over(inside)
     picked = cand.withColumn("cum", cum).where(
