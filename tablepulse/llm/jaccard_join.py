@@ -17,9 +17,10 @@ shingles reaches a threshold (0.8 unless told otherwise).  The join is exact:
    distance obeys the triangle inequality, so the verified distances tell
    which of the remaining pairs could still be linked; those are verified too.
 
-Blocks made only of shingles that are frequent in a bounded sample of texts
-come last in the common order, which keeps passages shared by many texts from
-filling the join.  The order has no effect on the result.
+Blocks that many texts would be joined on come last in the common order, which
+keeps passages shared by many texts from filling the join.  They are counted over
+all texts; as a text then turns to blocks further down, the count is repeated.
+The order has no effect on the result.
 
 Texts with the same shingle set are joined once, through their smallest id.
 """
@@ -41,21 +42,31 @@ SIMILARITY_PERCENT = 80
 #: Ratio between the largest and smallest size of a band, before the overlap.
 BAND_RATIO = 4
 LEAST_BLOCKS = 256
-#: Texts looked at to find frequent shingles, and in how many of them one is frequent.
-SAMPLE_TEXTS = 8192
-FREQUENT_IN = 3
-_FLAG_BITS = 25
+#: A block is crowded when so many texts would be joined on it; how often crowded blocks are looked for.
+CROWDED_FROM = 8
+CROWD_ROUNDS = 2
 BITMAP_BITS = 26
 _TOP = np.uint64(1 << 63)
 
 
-def _frequency_flags(frequent: np.ndarray) -> np.ndarray:
-    flags = np.zeros(1 << _FLAG_BITS, bool)
-    flags[frequent >> np.uint64(64 - _FLAG_BITS)] = True
-    return flags
+def _bitmap(values: DataFrame) -> np.ndarray:
+    """Bitmap of fixed size over the hashes of the one long column of ``values``; see ``_listed``."""
+    place = F.col(values.columns[0]).bitwiseAND(F.lit((1 << BITMAP_BITS) - 1)) + 1
+    parts = values.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bitmap = np.zeros(1 << (BITMAP_BITS - 3), np.uint8)
+    for row in parts.toLocalIterator():  # at most 2**BITMAP_BITS bits
+        at = (row["part"] - 1) * len(row["bits"])
+        bitmap[at : at + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
+    return bitmap
+
+
+def _listed(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """True for every hash that is in the bitmap, and for few others."""
+    at = (hashes & np.uint64((1 << BITMAP_BITS) - 1)).astype(np.int64)
+    return (bitmap[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
 
-def block_keys(shingles: np.ndarray, flags: np.ndarray, percent: int = SIMILARITY_PERCENT) -> np.ndarray:
+def block_keys(shingles: np.ndarray, crowded: np.ndarray, percent: int = SIMILARITY_PERCENT) -> np.ndarray:
     """Keys of the sketch blocks by which a text of these sorted shingles is joined."""
     n, out, band = len(shingles), [], 0
     low = 1
@@ -66,9 +77,8 @@ def block_keys(shingles: np.ndarray, flags: np.ndarray, percent: int = SIMILARIT
             index = ((shingles >> np.uint64(32)) * blocks) >> np.uint64(32)
             firsts = np.flatnonzero(np.concatenate(([True], index[1:] != index[:-1])))
             parity = np.bitwise_xor.reduceat(shingles, firsts)
-            common = np.logical_and.reduceat(flags[shingles >> np.uint64(64 - _FLAG_BITS)], firsts)
             keys = mix(parity ^ mix(index[firsts] + np.uint64(band << 40))) >> np.uint64(1)
-            keys |= np.where(common, _TOP, np.uint64(0))
+            keys |= np.where(_listed(crowded, keys), _TOP, np.uint64(0))
             partner = min(high, n * 100 // percent)
             differ = (n + partner) * (100 - percent) // (100 + percent)
             out.append(np.partition(keys, differ)[: differ + 1] if len(keys) > differ + 1 else keys)
@@ -76,19 +86,21 @@ def block_keys(shingles: np.ndarray, flags: np.ndarray, percent: int = SIMILARIT
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
-def _frequent_shingles(texts: DataFrame) -> np.ndarray:
-    """Shingles that occur in several texts of a sample of at most about ``SAMPLE_TEXTS``."""
+def _crowded_blocks(texts: DataFrame, percent: int) -> np.ndarray:
+    """Bitmap of the blocks on which at least ``CROWDED_FROM`` texts would be joined."""
+    crowded = np.zeros(1 << (BITMAP_BITS - 3), np.uint8)
+    for _ in range(CROWD_ROUNDS):
+        known = texts.sparkSession.sparkContext.broadcast(crowded)
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for found in shingle_sets(batch.column(0)):
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["shingle"])
+        def explode(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for found in shingle_sets(batch.column(0)):
+                    keys = block_keys(found, known.value, percent)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys[keys < _TOP].view(np.int64))], ["block"])
 
-    every = max(1, texts.count() // SAMPLE_TEXTS)
-    sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select("text").distinct()
-    counts = sample.mapInArrow(explode, "shingle long").groupBy("shingle").count()
-    found = counts.where(F.col("count") >= FREQUENT_IN).select("shingle").toArrow()
-    return found.column(0).to_numpy().astype(np.int64).view(np.uint64)
+        counts = texts.select("text").mapInArrow(explode, "block long").groupBy("block").count()
+        crowded = crowded | _bitmap(counts.where(F.col("count") >= CROWDED_FROM).select("block"))
+    return crowded
 
 
 def _sets(texts: DataFrame) -> DataFrame:
@@ -112,15 +124,14 @@ def _set_hash(shingles: np.ndarray) -> np.ndarray:
 
 def _blocks(texts: DataFrame, percent: int) -> DataFrame:
     """``(id, set_high, set_low, blocks)`` of every text that has shingles."""
-    frequent = texts.sparkSession.sparkContext.broadcast(np.packbits(_frequency_flags(_frequent_shingles(texts))))
+    crowded = texts.sparkSession.sparkContext.broadcast(_crowded_blocks(texts, percent))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flags = np.unpackbits(frequent.value).view(bool)
         for batch in batches:
             hashes, keys = [], []
             for found in shingle_sets(batch.column(1)):
                 hashes.append(_set_hash(found))
-                keys.append(block_keys(found, flags, percent).view(np.int64))
+                keys.append(block_keys(found, crowded.value, percent).view(np.int64))
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             blocks = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*keys, np.zeros(0, np.int64)])))
             high, low = np.array(hashes, np.int64).reshape(-1, 2).T
@@ -203,20 +214,14 @@ def _packed(texts: DataFrame) -> DataFrame:
 
 def _with_ids(texts: DataFrame, ids: DataFrame) -> DataFrame:
     """The texts whose id is in ``ids``, past a bitmap of fixed size that keeps most others out of the shuffle."""
-    place = F.pmod(F.xxhash64("id"), F.lit(1 << BITMAP_BITS)) + 1
-    parts = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    bitmap = bytearray(1 << (BITMAP_BITS - 3))
-    for row in parts.collect():  # at most 2**BITMAP_BITS bits
-        at = (row["part"] - 1) * len(row["bits"])
-        bitmap[at : at + len(row["bits"])] = row["bits"]
-    shared = texts.sparkSession.sparkContext.broadcast(bytes(bitmap))
+    hashed = F.xxhash64("id")
+    shared = texts.sparkSession.sparkContext.broadcast(_bitmap(ids.select(hashed.alias("hash"))))
 
     @F.arrow_udf("boolean")
-    def listed(places: pa.Array) -> pa.Array:
-        at = places.to_numpy(zero_copy_only=False) - 1
-        return pa.array((np.frombuffer(shared.value, np.uint8)[at >> 3] >> (at & 7)) & 1 == 1)
+    def listed(hashes: pa.Array) -> pa.Array:
+        return pa.array(_listed(shared.value, hashes.to_numpy(zero_copy_only=False).view(np.uint64)))
 
-    return texts.where("id is not null").where(listed(place)).join(ids, "id", "left_semi")
+    return texts.where("id is not null").where(listed(hashed)).join(ids, "id", "left_semi")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
