@@ -31,7 +31,7 @@ def column_profile_by(
     *,
     bucket_rows: int = ranks.DEFAULT_BUCKET_ROWS,
 ) -> DataFrame:
-    """Per (group, column): counts, distinct count, min, max, mean and exact median.
+    """Per (group, column): the fourteen metrics of the column profile.
 
     The group columns themselves are not profiled.  Groups compare exactly as
     stored (NULL is a group of its own).
@@ -54,12 +54,18 @@ def column_profile_by(
         *[F.col(c).alias(g) for c, g in zip(gcols, group)],
         "ordinal",
         "column_name",
+        "data_type",
+        F.try_divide((F.col("row_count") - F.col("missing_count")) * F.lit(100.0), F.col("row_count")).alias("fill_pct"),
         (F.col("row_count") - F.col("missing_count")).cast("bigint").alias("present_count"),
         F.col("missing_count").cast("bigint").alias("missing_count"),
         F.coalesce("distinct_count", F.lit(0).cast("bigint")).alias("distinct_count"),
         F.coalesce("duplicate_count", F.lit(0).cast("bigint")).alias("duplicate_count"),
         "min_value",
         "max_value",
+        "min_length",
+        "max_length",
+        "stddev",
+        "variance",
         "mean",
         F.col("median").cast("double").alias("median"),
     )

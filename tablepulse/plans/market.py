@@ -27,6 +27,8 @@ from tablepulse.operators.columns import (
     numeric_projection,
     positional,
 )
+from tablepulse.operators.drift import profile_drift
+from tablepulse.operators.keys import key_candidates
 from tablepulse.operators.ranks import nearest_rank_quantiles
 from tablepulse.sources.readers import read_parquet
 
@@ -286,6 +288,23 @@ def daily_bar_profile_by_ticker(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def trade_print_profile_by_venue(spark: SparkSession, root: str) -> DataFrame:
+    """Trade print profile per venue, its spellings taken together; the column ``venue`` is profiled as delivered."""
+    prints = _tp(spark, root).withColumn("venue_group", F.upper(F.trim("venue")))
+    out = grouped.column_profile_by(prints, ["venue_group"])
+    return out.select(F.col("venue_group").alias("venue"), "ordinal", *profile.PROFILE_COLUMNS[1:])
+
+
+def trade_print_drift_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Which trade print columns' fill or distinct count moved most against the previous trading day."""
+    return profile_drift(_tp(spark, root), "trade_day")
+
+
+def daily_bar_key_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """How well each column and pair of columns identifies a daily bar."""
+    return key_candidates(_db(spark, root))
+
+
 def daily_bar_profile_change(spark: SparkSession, root: str) -> DataFrame:
     """Fill, duplicates and distinct values of bars loaded before the cut-off vs all bars."""
     cutoff = F.lit(COMPARE_CUTOFF).cast("timestamp_ntz")
