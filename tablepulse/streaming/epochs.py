@@ -31,12 +31,18 @@ def _complete_epochs(spark: SparkSession, folder: str) -> dict[int, str]:
     return done
 
 
+def _is_complete(spark: SparkSession, folder: str, batch_id: int) -> bool:
+    """Whether the batch has been written; looks into that batch's own folders only."""
+    own = [name for name in files.list_names(spark, folder) if name.startswith(f"epoch={batch_id}-")]
+    return any(files.exists(spark, f"{folder}/{name}/_SUCCESS") for name in own)
+
+
 def epoch_writer(folder: str, transform: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function writing each batch's rows once per batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in _complete_epochs(spark, folder):
+        if _is_complete(spark, folder, batch_id):
             return
         out = transform(batch) if transform is not None else batch
         out.withColumn("_epoch", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(
