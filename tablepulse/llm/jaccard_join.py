@@ -41,12 +41,16 @@ from tablepulse.llm.words import mix, shingle_sets
 SIMILARITY_PERCENT = 80
 #: Ratio between the largest and smallest size of a band, before the overlap.
 BAND_RATIO = 4
-LEAST_BLOCKS = 256
+LEAST_BLOCKS = 1024
 #: A block is crowded when so many texts would be joined on it; how often crowded blocks are looked for.
 CROWDED_FROM = 8
 CROWD_ROUNDS = 2
 BITMAP_BITS = 26
 _TOP = np.uint64(1 << 63)
+_SECOND = np.uint64(1 << 62)
+#: Low bits of a joined block: the share of the text's shingles known to be missing from its partners, and whether it is too large for two such texts.
+SHARE_BITS = 8
+_SHARES = (1 << SHARE_BITS) - 1
 
 
 def _bitmap(values: DataFrame) -> np.ndarray:
@@ -66,24 +70,41 @@ def _listed(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
 
-def block_keys(shingles: np.ndarray, crowded: np.ndarray, percent: int = SIMILARITY_PERCENT) -> np.ndarray:
-    """Keys of the sketch blocks by which a text of these sorted shingles is joined."""
-    n, out, band = len(shingles), [], 0
+def block_keys(shingles: np.ndarray, crowded: np.ndarray, percent: int = SIMILARITY_PERCENT) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of the sketch blocks by which a text of these sorted shingles is joined, band by band, and the share ahead of each.
+
+    Uncrowded blocks of one shingle come first.  Two texts that first meet in some
+    block share none of those ahead of it, so each of these stands for a shingle that
+    only one of the two has.  The share counts them against the text's shingles.
+    """
+    n, out, shares, band = len(shingles), [], [], 0
     low = 1
     while low <= n:
         high = low * BAND_RATIO * 100 // percent  # texts of low .. high shingles share this band
         if n <= high:
-            blocks = np.uint64(max(LEAST_BLOCKS, high))
+            blocks = np.uint64(max(LEAST_BLOCKS, 4 * high))
             index = ((shingles >> np.uint64(32)) * blocks) >> np.uint64(32)
             firsts = np.flatnonzero(np.concatenate(([True], index[1:] != index[:-1])))
             parity = np.bitwise_xor.reduceat(shingles, firsts)
-            keys = mix(parity ^ mix(index[firsts] + np.uint64(band << 40))) >> np.uint64(1)
+            keys = mix(parity ^ mix(index[firsts] + np.uint64(band << 40))) >> np.uint64(2)
             keys |= np.where(_listed(crowded, keys), _TOP, np.uint64(0))
+            keys |= np.where(np.diff(firsts, append=n) > 1, _SECOND, np.uint64(0))
             partner = min(high, n * 100 // percent)
             differ = (n + partner) * (100 - percent) // (100 + percent)
-            out.append(np.partition(keys, differ)[: differ + 1] if len(keys) > differ + 1 else keys)
+            keys = np.sort(np.partition(keys, differ)[: differ + 1] if len(keys) > differ + 1 else keys)
+            single = keys & _SECOND == 0
+            out.append(keys)
+            shares.append((np.cumsum(single) - single) * _SHARES // n)
         low, band = low * BAND_RATIO, band + 1
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+    return np.concatenate([*out, np.zeros(0, np.uint64)]), np.concatenate([*shares, np.zeros(0, np.int64)])
+
+
+def joined_blocks(shingles: np.ndarray, crowded: np.ndarray, percent: int = SIMILARITY_PERCENT) -> np.ndarray:
+    """The block keys with the share ahead of each in their low bits."""
+    keys, shares = block_keys(shingles, crowded, percent)
+    far = shares * (100 + percent) > _SHARES * (100 - percent)
+    low = np.uint64(SHARE_BITS + 1)
+    return ((keys >> low << low) | (far.astype(np.uint64) << np.uint64(SHARE_BITS)) | shares.astype(np.uint64)).view(np.int64)
 
 
 def _crowded_blocks(texts: DataFrame, percent: int) -> np.ndarray:
@@ -95,7 +116,7 @@ def _crowded_blocks(texts: DataFrame, percent: int) -> np.ndarray:
         def explode(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for found in shingle_sets(batch.column(0)):
-                    keys = block_keys(found, known.value, percent)
+                    keys, _ = block_keys(found, known.value, percent)
                     yield pa.RecordBatch.from_arrays([pa.array(keys[keys < _TOP].view(np.int64))], ["block"])
 
         counts = texts.select("text").mapInArrow(explode, "block long").groupBy("block").count()
@@ -131,7 +152,7 @@ def _blocks(texts: DataFrame, percent: int) -> DataFrame:
             hashes, keys = [], []
             for found in shingle_sets(batch.column(1)):
                 hashes.append(_set_hash(found))
-                keys.append(block_keys(found, crowded.value, percent).view(np.int64))
+                keys.append(joined_blocks(found, crowded.value, percent))
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             blocks = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*keys, np.zeros(0, np.int64)])))
             high, low = np.array(hashes, np.int64).reshape(-1, 2).T
@@ -141,28 +162,38 @@ def _blocks(texts: DataFrame, percent: int) -> DataFrame:
 
 
 def _star_pairs(blocks: DataFrame) -> DataFrame:
-    """Distinct ``(a, b)``: each id with the smallest id that has an equal block.
+    """Distinct ``(a, b, share)``: each id with the smallest near id that has an equal block, and the least share of ``b``.
 
-    Streams over sorted rows and keeps one row in memory, however many ids share a block.
+    An id is near in a block if the share ahead of it is small enough for two such
+    texts to be linked.  Of two linked texts one is near where they first meet, so
+    blocks without a near id are left out.  Streams over sorted rows and keeps one
+    row in memory, however many ids share a block.
     """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, least = None, 0
+        block, centre, near = None, 0, False
         for batch in batches:
             if not batch.num_rows:
                 continue
-            keys, ids = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            rows, ids = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            keys, close = rows >> (SHARE_BITS + 1), (rows >> SHARE_BITS) & 1 == 0
             firsts = np.concatenate(([True], keys[1:] != keys[:-1]))
-            heads = ids[np.maximum.accumulate(np.where(firsts, np.arange(len(ids)), 0))]
+            heads = np.maximum.accumulate(np.where(firsts, np.arange(len(ids)), 0))
+            centres, nears = ids[heads], close[heads]
             if keys[0] == block:
-                heads[: int(np.argmax(keys != block)) if keys[-1] != block else len(keys)] = least
-            block, least = keys[-1], heads[-1]
-            other = heads != ids
-            found = np.unique(np.stack([heads[other], ids[other]]), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["a", "b"])
+                same = keys == block
+                centres[same], nears[same] = centre, near
+            block, centre, near = keys[-1], centres[-1], nears[-1]
+            kept = nears & (centres != ids)
+            a, b, shares = centres[kept], ids[kept], rows[kept] & _SHARES
+            order = np.lexsort((shares, b, a))
+            a, b, shares = a[order], b[order], shares[order]
+            first = np.ones(len(a), bool)
+            first[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(x[first]) for x in (a, b, shares)], ["a", "b", "share"])
 
-    rows = blocks.repartition("block").sortWithinPartitions("block", "id")
-    return rows.mapInArrow(pair, "a long, b long").distinct()
+    rows = blocks.repartition(F.shiftright("block", SHARE_BITS + 1)).sortWithinPartitions(F.shiftright("block", SHARE_BITS), "id")
+    return rows.mapInArrow(pair, "a long, b long, share long").groupBy("a", "b").agg(F.min("share").alias("share"))
 
 
 def _unpacked(column: pa.Array) -> pa.Array:
@@ -185,19 +216,20 @@ def least_distance(x: np.ndarray, n: int, y: np.ndarray, m: int) -> float:
 
 
 def _bounded(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``(a, b, least, size)``: the smallest distance that each pair's sketches allow, and the number of shingles of ``b``."""
+    """``(a, b, share, least, size)``: the smallest distance that each pair's sketches allow, and the number of shingles of ``b`` (NULL if several texts have its id)."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, _, n, m, x, y = (column.to_pylist() for column in batch.columns)
+            n, m, x, y = (column.to_pylist() for column in batch.columns[3:])
             x, y = ([np.unpackbits(np.frombuffer(v, np.uint8)) for v in side] for side in (x, y))
             least = [least_distance(a, i, b, j) for a, i, b, j in zip(x, n, y, m, strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(least, pa.float64()), pa.array(m, pa.int64())], ["a", "b", "least", "size"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(least, pa.float64()), pa.array(m, pa.int64())], ["a", "b", "share", "least", "size"])
 
     left = sets.select(F.col("id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("sketch").alias("sketch_a"))
     right = sets.select(F.col("id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("sketch").alias("sketch_b"))
-    rows = pairs.join(right, "b").join(left, "a").select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b")
-    return rows.mapInArrow(compare, "a long, b long, least double, size long").groupBy("a", "b").agg(F.min("least").alias("least"), F.max("size").alias("size"))
+    rows = pairs.join(right, "b").join(left, "a").select("a", "b", "share", "n_a", "n_b", "sketch_a", "sketch_b")
+    found = rows.mapInArrow(compare, "a long, b long, share long, least double, size long")
+    return found.groupBy("a", "b").agg(F.min("share").alias("share"), F.min("least").alias("least"), F.when(F.min("size") == F.max("size"), F.max("size")).alias("size"))
 
 
 def _packed(texts: DataFrame) -> DataFrame:
@@ -248,15 +280,19 @@ def _open_pairs(stars: DataFrame, percent: int) -> DataFrame:
     """Pairs under one centre that the distances ``least`` to ``most`` of both ends to it leave open.
 
     With both linked to the centre they are in its component already; with
-    distances further apart than the threshold they cannot be linked.
+    distances further apart than the threshold they cannot be linked, nor with
+    more shingles known to be in one text only than the threshold allows.
     """
     limit = 1 - percent / 100 + 1e-9
-    x = stars.select("a", F.col("b").alias("x"), F.col("least").alias("x0"), F.col("most").alias("x1"), F.col("linked").alias("lx"), F.col("size").alias("nx"))
-    y = stars.where("not linked").select("a", F.col("b").alias("y"), F.col("least").alias("y0"), F.col("most").alias("y1"), F.col("size").alias("ny"))
+    x = stars.select("a", F.col("b").alias("x"), F.col("least").alias("x0"), F.col("most").alias("x1"), F.col("linked").alias("lx"), F.col("size").alias("nx"), F.col("share").alias("sx"))
+    y = stars.where("not linked").select("a", F.col("b").alias("y"), F.col("least").alias("y0"), F.col("most").alias("y1"), F.col("size").alias("ny"), F.col("share").alias("sy"))
     near = F.greatest(F.col("x0") - F.col("y1"), F.col("y0") - F.col("x1")) <= limit
-    near &= F.least("nx", "ny") * 100 >= F.greatest("nx", "ny") * percent
+    total = F.col("nx") + F.col("ny")
+    alike = (F.col("nx") * 100 >= F.col("ny") * percent) & (F.col("ny") * 100 >= F.col("nx") * percent)
+    alike &= (F.col("sx") * F.col("nx") + F.col("sy") * F.col("ny")) * (100 + percent) <= total * (_SHARES * (100 - percent))
+    near &= F.coalesce(alike, F.lit(True))
     found = x.join(y, "a").where(near & (F.col("x") != F.col("y")) & (F.col("lx") | (F.col("x") < F.col("y"))))
-    return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), F.lit(0).cast("long").alias("share")).distinct()
 
 
 def similarity_components(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -280,7 +316,7 @@ def similarity_components(documents: DataFrame, id_col: str = "doc_id", text_col
     links = _verified(pairs.where(possible), texts).checkpoint()
     exact = links.groupBy("a", "b").agg(F.min(1 - F.col("shared") / F.col("total")).alias("exact"), F.max(shared).alias("linked"))
     stars = pairs.join(exact, ["a", "b"], "left").select(
-        "a", "b", F.coalesce("exact", "least").alias("least"), F.coalesce("exact", F.lit(1.0)).alias("most"), F.coalesce("linked", F.lit(False)).alias("linked"), "size"
+        "a", "b", F.coalesce("exact", "least").alias("least"), F.coalesce("exact", F.lit(1.0)).alias("most"), F.coalesce("linked", F.lit(False)).alias("linked"), "size", "share"
     )
     rest = _bounded(_open_pairs(stars, percent), sets).where(possible).checkpoint()
     components = connected_components(links.union(_verified(rest, texts)).where(shared).select("a", "b"))

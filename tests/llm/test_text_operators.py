@@ -26,7 +26,10 @@ SCHEMA = "doc_id long, text string, n_shingles string, component string"
 def made_up_texts(seed: int = 3, groups: int = 25) -> list[str]:
     """Invented word salad: bases with copies that differ in a few words, so similarities lie around 0.8."""
     rng = random.Random(seed)
-    word = lambda: "".join(rng.choice("abcdeé") for _ in range(rng.randint(1, 5)))
+
+    def word() -> str:
+        return "".join(rng.choice("abcdeé") for _ in range(rng.randint(1, 5)))
+
     out = []
     for _ in range(groups):
         base = [word() for _ in range(rng.choice((1, 3, 5, 6, 9, 40, 200)))]
@@ -49,7 +52,8 @@ def rows_of(frame) -> dict:
     return {row["doc_id"]: row for row in frame.collect()}
 
 
-def test_components_equal_brute_force(documents):
+def components_by_hand(documents) -> dict:
+    """Size of each document's shingle set and its component, from all pairs."""
     sets = {}
     for row in documents.collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), row["text"] or ""))
@@ -63,9 +67,33 @@ def test_components_equal_brute_force(documents):
                 if a < b and x and y and 100 * len(x & y) >= 80 * len(x | y) and root[a] != root[b]:
                     root[a] = root[b] = min(root[a], root[b])
                     changed = True
-    found = {i: (row["n_shingles"], row["component_id"]) for i, row in rows_of(similarity_components(documents)).items()}
-    assert found == {i: (len(sets[i]), root[i]) for i in sets}
-    assert len(set(root.values())) < len(root)
+    return {i: (len(sets[i]), root[i]) for i in sets}
+
+
+def components_found(documents) -> dict:
+    return {i: (row["n_shingles"], row["component_id"]) for i, row in rows_of(similarity_components(documents)).items()}
+
+
+def test_components_equal_brute_force(documents):
+    expected = components_by_hand(documents)
+    assert components_found(documents) == expected
+    assert len({component for _, component in expected.values()}) < len(expected)
+
+
+def test_components_of_one_large_family(spark):
+    # Made-up copies of one text with up to seven changes, many of them shared: most pairs lie near the threshold.
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(150):
+        copy = list(base)
+        for _ in range(rng.randint(0, 7)):
+            copy[rng.randrange(len(copy))] = rng.choice(("new", f"own{i}"))
+        texts.append(" ".join(copy[: rng.randint(100, 120)]))
+    documents = spark.createDataFrame([(i, text, None, None) for i, text in enumerate(texts)], SCHEMA)
+    expected = components_by_hand(documents)
+    assert components_found(documents) == expected
+    assert len({component for _, component in expected.values()}) > 1
 
 
 def test_packing_is_gapless_and_keeps_every_token(documents):
