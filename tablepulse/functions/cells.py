@@ -19,6 +19,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: How timestamps inside arrays, structs and maps are written as JSON and read back: in UTC, to the microsecond.
+JSON_TIMES = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def kind(dt: T.DataType) -> str:
     """Coarse type family used for dispatch."""
@@ -179,7 +186,7 @@ def text_form(c: Column, dt: T.DataType) -> Column:
     if k == "binary":
         return F.hex(c)
     if k in ("array", "struct", "map", "variant"):
-        return F.to_json(c)
+        return F.to_json(c, JSON_TIMES)
     if k == "null":
         return F.lit(None).cast("string")
     return c.cast("string")
@@ -207,7 +214,8 @@ def text_form_sql(ref: str, dt: T.DataType) -> str:
     if k == "binary":
         return f"hex({ref})"
     if k in ("array", "struct", "map", "variant"):
-        return f"to_json({ref})"
+        options = ", ".join(f"{sql_string(name)}, {sql_string(value)}" for name, value in JSON_TIMES.items())
+        return f"to_json({ref}, map({options}))"
     if k == "null":
         return "CAST(NULL AS STRING)"
     return f"CAST({ref} AS STRING)"
@@ -223,9 +231,9 @@ def value_key(c: Column, dt: T.DataType) -> Column:
     if k == "float":
         return text_form(grouping_form(c, dt), dt)
     if k == "map":
-        return F.to_json(F.map_from_entries(grouping_form(c, dt)))
+        return F.to_json(F.map_from_entries(grouping_form(c, dt)), JSON_TIMES)
     if k in ("array", "struct", "variant"):
-        return F.to_json(grouping_form(c, dt)) if k != "variant" else F.to_json(c)
+        return F.to_json(grouping_form(c, dt) if k != "variant" else c, JSON_TIMES)
     return text_form(c, dt)
 
 

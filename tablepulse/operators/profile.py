@@ -215,7 +215,7 @@ def _native_from_key(f: Field) -> Column:
     if k == "decimal":
         return v.try_cast(f.dtype)
     if k in ("array", "struct"):
-        return F.from_json(v, f.dtype)
+        return F.from_json(v, f.dtype, cells.JSON_TIMES)
     return v
 
 

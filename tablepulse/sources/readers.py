@@ -5,9 +5,10 @@ All return a plain batch DataFrame; schema is discovered at read time.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +17,7 @@ FORMATS = ("csv", "json", "orc", "parquet", "database")
 # Column types tried, in order, when typing delivered CSV text.
 _CSV_TYPES = ("int", "bigint", "double")
 _BOM = "\ufeff"
+CORRUPT = "_corrupt_record"
 
 
 def normalize_format(fmt: str) -> str:
@@ -64,15 +66,42 @@ def read_csv(spark: SparkSession, path: str | list[str], infer: str = "numeric",
     return raw.select(*typed)
 
 
+def _is_one_object(line: Column) -> Column:
+    """True for text that is one complete JSON object and nothing else.
+
+    A parser stops at the end of the first value.  Read as the first of two
+    entries of a list, with a mark that depends on the line as the second, only a
+    single whole value leaves the mark where it belongs.
+    """
+    mark = F.xxhash64(line).cast("string")
+    entries = F.from_json(F.concat(F.lit("["), line, F.lit(',"'), mark, F.lit('"]')), "array<string>", {"allowNonNumericNumbers": "true"})
+    whole = (F.size(entries) == 2) & (F.get(entries, F.lit(1)) == mark) & line.rlike(r"^\s*\{")
+    return F.coalesce(whole, F.lit(False))
+
+
 def read_json(spark: SparkSession, path: str | list[str], **options) -> DataFrame:
     """JSON Lines with an inferred schema; malformed lines kept in ``_corrupt_record``.
 
     Fields are the union of all names, sorted by name; numbers that are all
-    integral are bigint, any fraction, NaN or Infinity makes them double.
+    integral are bigint, any fraction, NaN or Infinity makes them double.  A line
+    that is not one complete object (cut off, followed by more text, a list) has
+    every field NULL; the column ``_corrupt_record`` exists only if there is one.
+    Blank lines are skipped.
     """
     opts = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
     opts.update({k: str(v) for k, v in options.items()})
-    return spark.read.options(**opts).json(path)
+    lines = spark.read.options(**opts).text(path)
+    folders = lines.columns[1:]  # columns named by the folders of the files
+    lines = lines.where(F.col("value").rlike(r"\S")).withColumn("whole", _is_one_object(F.col("value")))
+    # What is not an object is shown to the schema inference as an unfinished one.
+    texts = lines.select(F.when(F.col("whole"), F.col("value")).otherwise("{"))
+    as_text = getattr(texts._jdf, "as")(spark.sparkContext._jvm.org.apache.spark.sql.Encoders.STRING())
+    found = T.StructType.fromJson(json.loads(spark.read.options(**opts)._jreader.json(as_text).schema().json()))
+    fields = T.StructType([field for field in found if field.name != CORRUPT])
+    record = F.from_json(F.when(F.col("whole"), F.col("value")), fields, opts)
+    read = lines.select(record.alias("record"), F.when(~F.col("whole"), F.col("value")).alias("corrupt"), *folders)
+    columns = [(F.col("corrupt") if name == CORRUPT else F.col("record").getField(name)).alias(name) for name in found.names]
+    return read.select(*columns, *folders)
 
 
 def read_orc(spark: SparkSession, path: str | list[str], **options) -> DataFrame:

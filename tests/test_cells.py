@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablepulse.functions import cells
 from tablepulse.operators.columns import parse_key, positional
+from tablepulse.operators.profile import column_profile
 
 
 def _eval(spark, rows, schema, fn):
@@ -128,3 +129,10 @@ def test_text_form_sql_agrees_with_text_form(spark):
 def test_sql_string_literals(spark):
     for text in ["plain", "it's", "back\\slash", "Ünïcode ✓", 'quote "double"']:
         assert spark.sql(f"select {cells.sql_string(text)} v").first()["v"] == text
+
+
+def test_nested_timestamps_keep_their_microseconds(spark):
+    rows = spark.sql("select explode(array(array(timestamp'2024-01-02 03:04:05.000001'), array(timestamp'2024-01-02 03:04:05.000002'))) as t")
+    found = column_profile(rows).first()
+    assert found["distinct_count"] == 2
+    assert "05.000001" in found["min_value"] and "05.000002" in found["max_value"]

@@ -47,6 +47,19 @@ def test_csv_typing(spark, tmp_out):
     assert all(r["Adj Close"] is None for r in rows.values())
 
 
+def test_json_lines_that_are_not_one_object(spark, tmp_out):
+    folder = os.path.join(tmp_out, "json-lines")
+    # Made-up damaged lines: text after the object, two objects, lists, a bare value, a cut-off line.
+    bad = ['{"a": 1.5} trailing', '{"a": 5}{"a": 6}', '{"a": 5},{"a": 6}', '{"a": 5}]', '[{"a": 7}, {"a": 8}]', "12", '{"a": 9']
+    _write_lines(folder, "a.jsonl", ['{"a": 1, "b": {"c": [1, 2]}}', "", '  {"a": null, "b": null} ', *bad])
+    df = read_json(spark, folder)
+    assert dict(df.dtypes) == {"_corrupt_record": "string", "a": "bigint", "b": "struct<c:array<bigint>>"}
+    rows = df.collect()
+    assert sorted(row["_corrupt_record"] for row in rows if row["_corrupt_record"] is not None) == sorted(bad)
+    assert all(row["a"] is None and row["b"] is None for row in rows if row["_corrupt_record"] is not None)
+    assert sorted((row["a"] for row in rows if row["_corrupt_record"] is None), key=str) == [1, None]
+
+
 def test_json_keeps_malformed_lines(spark, tmp_out):
     folder = os.path.join(tmp_out, "json")
     # Made-up delivery: one line cut off, NaN as a number, a field on some lines only.
@@ -118,7 +131,11 @@ def test_profile_csv_quoting(spark, tmp_out):
     assert lines[1].endswith(",,,,") and ",90.0," in lines[2]
 
 
-def test_run_folder_never_overwritten_and_resumed(spark, sf0001, tmp_out):
+def stopped(*_) -> None:
+    raise InterruptedError
+
+
+def test_run_folder_never_overwritten_and_resumed(spark, sf0001, tmp_out, monkeypatch):
     path = f"{sf0001}/daily_bars.parquet"
     out = os.path.join(tmp_out, "out")
     first = job.profile_job(spark, "parquet", path, out, key="trade_date,open_price", run_stamp="20240105220000")
@@ -130,14 +147,18 @@ def test_run_folder_never_overwritten_and_resumed(spark, sf0001, tmp_out):
     with pytest.raises(ValueError):
         job.profile_job(spark, "xlsx", path, out, run_stamp="20240105220002")
     # Stop a run after its first report, then run it again with the same stamp.
-    df = spark.read.parquet(path)
-    run = job._Run(spark, out, "20240106220000")
-    report_files.write_health_text(health.table_health(df, "trade_date,open_price"),
-                                   f"{run.folder}/{report_files.HEALTH_TEXT_NAME}", run.staging)
+    with monkeypatch.context() as patch:
+        patch.setattr(job.reports, "distinct_vs_present", stopped)
+        with pytest.raises(InterruptedError):
+            job.profile_job(spark, "parquet", path, out, key="trade_date,open_price", run_stamp="20240106220000")
     assert job.run_state(spark, out, "20240106220000") == "incomplete"
-    second = job.profile_job(spark, "parquet", path, out, key="trade_date,open_price", run_stamp="20240106220000")
+    # The source has lost most of its rows when the run is continued.
+    changed = os.path.join(tmp_out, "changed")
+    spark.read.parquet(path).limit(5).write.parquet(changed)
+    second = job.profile_job(spark, "parquet", changed, out, key="trade_date,open_price", run_stamp="20240106220000")
     assert job.run_state(spark, out, "20240106220000") == "complete"
     assert sorted(job.run_datasets(spark, out, "20240106220000")) == sorted(job.RUN_DATASETS)
+    assert os.listdir(os.path.join(out, "_staging")) == []
     a = first.health.drop("run_stamp").first()
     b = second.health.drop("run_stamp").first()
     assert a == b
