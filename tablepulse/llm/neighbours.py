@@ -8,9 +8,12 @@ Those windows are compared on one-byte copies of the vectors.  The best of all
 curves are merged and ranked by the cosine of the original vectors in double
 precision.
 
-The half width of a window follows the square root of the number of vectors.
+The half width of a window is a fixed share of all vectors, so a query meets
+the same part of a table of any size and finds as many of its true neighbours;
+comparisons per query grow with the table.  Small tables get wider windows.
 A query close to the edge of a task's stretch sees that side of the window cut
-short on that curve; the other curves make up for it.
+short on that curve.  The number of stretches is fixed, so this stays rare
+however large the table or the cluster is; the other curves make up for it.
 """
 
 from __future__ import annotations
@@ -27,7 +30,10 @@ from tablepulse.llm.hilbert import hilbert_index
 
 CURVES = 48
 DIMENSIONS, AXIS_BITS = 8, 7
-WINDOW_FACTOR = 1.5
+#: Half width of a window: a share of all vectors, and at least this many times their number's square root.
+WINDOW_SHARE, WINDOW_FACTOR = 0.0075, 1.5
+#: Stretches that each curve is cut into, and queries that are compared with the vectors around them at once.
+STRETCHES, TOGETHER = 4, 64
 #: Vectors from which the centre and spread of the projections are taken.
 SAMPLE_ROWS = 4096
 #: Candidates that a query keeps of each curve, and of all curves for the exact ranking, per wanted neighbour.
@@ -52,19 +58,30 @@ def _dot(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
 
 
+def half_width(count: int) -> int:
+    """Rows that a query meets on either side of it on every curve through ``count`` vectors."""
+    return math.ceil(max(WINDOW_SHARE * count, WINDOW_FACTOR * math.sqrt(count)))
+
+
 def _window_search(half: int, kept: int):
-    """Best ``kept`` candidates of each query among the ``half`` rows before and after it, streaming over sorted rows."""
+    """Best ``kept`` candidates of each query among the ``half`` rows or more before and after it, streaming over sorted rows."""
 
     def best(rows: list[np.ndarray], start: int, stop: int) -> pa.RecordBatch:
         curve, ids, asks, vectors = rows
         found: list[list[np.ndarray]] = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.float32)]]
-        for at in start + np.flatnonzero(asks[start:stop]):
-            a, b = max(0, at - half), at + half + 1
-            likeness = vectors[a:b].astype(np.float32) @ vectors[at].astype(np.float32)
-            likeness[curve[a:b] != curve[at]] = -np.inf
-            top = np.argpartition(-likeness, min(kept, len(likeness) - 1))[: kept + 1]
-            top = top[np.isfinite(likeness[top])]
-            for out, values in zip(found, (np.full(len(top), ids[at]), ids[a:b][top], likeness[top]), strict=True):
+        asking = start + np.flatnonzero(asks[start:stop])
+        while len(asking):
+            # Queries within half a window of each other share most of their windows.
+            at = asking[:TOGETHER]
+            at = at[at <= at[0] + half // 2]
+            asking = asking[len(at) :]
+            a, b = max(0, at[0] - half), at[-1] + half + 1
+            likeness = vectors[at].astype(np.float32) @ vectors[a:b].astype(np.float32).T
+            likeness[curve[at][:, None] != curve[a:b]] = -np.inf
+            top = np.argpartition(likeness, max(0, likeness.shape[1] - kept - 1), axis=1)[:, -kept - 1 :]
+            nearest = np.take_along_axis(likeness, top, axis=1)
+            row, place = np.nonzero(np.isfinite(nearest))
+            for out, values in zip(found, (ids[at][row], ids[a:b][top[row, place]], nearest[row, place]), strict=True):
                 out.append(values)
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in found], ["query", "node", "likeness"])
 
@@ -102,7 +119,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col:
     common = rows.groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if common is None:
         return spark.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
-    size, half = common["size"], math.ceil(WINDOW_FACTOR * math.sqrt(common["count"])) + k
+    size, half = common["size"], half_width(common["count"]) + k
     rows = rows.where(F.size("v") == size).distinct()
     # Equal vectors share one node, their smallest id; k + 1 of them are all that any query can need.
     # The rank limit is applied within each task before the shuffle, so copies do not pile up.
@@ -135,7 +152,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col:
                     )
 
     placed = nodes.mapInArrow(place, "curve int, key long, node long, asks boolean, small binary")
-    along = placed.repartitionByRange("curve", "key", "node").sortWithinPartitions("curve", "key", "node")
+    along = placed.repartitionByRange(CURVES * STRETCHES, "curve", "key", "node").sortWithinPartitions("curve", "key", "node")
     near = along.select("curve", "node", "asks", "small").mapInArrow(_window_search(half, KEPT_PER_CURVE * k), "query long, node long, likeness float")
     best = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("likeness"), "node"))
     near = near.groupBy("query", "node").agg(F.max("likeness").alias("likeness")).withColumn("n", best).where(F.col("n") <= KEPT_IN_ALL * k)

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tablepulse.llm.chat_format import perspectives
-from tablepulse.llm.neighbours import nearest_neighbours
+from tablepulse.llm.neighbours import half_width, nearest_neighbours
 from tablepulse.llm.page_text import fold, infer_wrappers, main_text
 
 
@@ -30,6 +30,11 @@ def test_neighbours_equal_brute_force_on_a_small_table(spark):
         assert near == [(i, scores[i]) for i in order]
 
 
+def test_windows_cover_the_same_share_of_larger_tables():
+    shares = [half_width(count) / count for count in (1_000, 50_000, 500_000, 50_000_000)]
+    assert min(shares) >= 0.0075
+
+
 def test_no_vectors_give_no_neighbours(spark):
     assert nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
 
