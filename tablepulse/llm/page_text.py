@@ -1,34 +1,32 @@
 """Main text of web pages by wrappers inferred per host.
 
-Pages of one host share a template.  Each page becomes a stream of structural
-tokens: block and container tags, and ``#`` for text.  Adjacent repeats fold
-into groups (``(li #)+``).  The distinct streams of a host are then aligned one
-after the other; what only some of them have becomes an optional group.  The
-outcome is a regular expression without alternatives, the host's wrapper,
-whose text slots carry the containers they lie in.
-
-Slots inside menus, headers, footers, sidebars, notices, adverts, forms and
-comments are dropped.  Of the rest, those in an article or main element are the
-main text; a template without one has it in the container with most text over
-all pages of the host.  Extraction follows the slots through every page, whole.
+Pages of one host share a template.  Every text of a page stands in a slot: the
+containers around it, with their names, and the block element it is in.  A
+host's wrapper is the regular expression without alternatives over the slots
+that at least half of its pages have: some are optional, some repeat.  Slots
+that read the same on every page belong to the template, all others vary.
+
+The main text of a page is what stands in its varying slots and in slots of its
+own, without menus, headers, footers, sidebars, notices, adverts, forms and
+comments.  A page with an article or main element has its main text in there.
+Slots are counted by host and slot, so a host may have any number of pages and
+of container names.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Distinct token streams per host, most frequent first, from which its wrapper is inferred,
-#: and distinct containers, largest first, that it tells apart.
-STREAMS_PER_HOST, CONTAINERS_PER_HOST = 200, 20_000
+#: Pages that must agree on a slot's text before it counts as part of the template.
+TEMPLATE_PAGES = 3
 LONGEST_GROUP = 6
 
 _TAG = re.compile(
@@ -43,7 +41,7 @@ _WORDS = re.compile(r"[a-z]+")
 
 CONTAINERS = frozenset("html body main article section div nav header footer aside form table ul ol dl menu dialog figure select button fieldset".split())
 BLOCKS = CONTAINERS | frozenset("address blockquote br caption center dd details dt figcaption h1 h2 h3 h4 h5 h6 hr li option p pre summary tbody td tfoot th thead tr".split())
-ARTICLES = frozenset(("article", "main", "articlebody"))
+ARTICLES = frozenset(("article", "main"))
 #: Elements, and words of class, id and role names, that mark text around the article.
 AROUND = frozenset("nav header footer aside form menu dialog select button".split())
 AROUND_WORDS = AROUND | frozenset(
@@ -58,12 +56,12 @@ def _label(tag: str, attributes: str) -> str:
     return ".".join([tag, *dict.fromkeys(_WORDS.findall(names.lower()))])
 
 
-def read_page(page: str | None) -> tuple[list[str], list[tuple[str, str]]]:
-    """Structural tokens of a page, and its blocks of text as (containers, text) in page order."""
+def read_page(page: str | None) -> list[tuple[str, str]]:
+    """The blocks of text of a page as (slot, text) in page order."""
     page = page or ""
-    tokens: list[str] = []
     blocks: list[tuple[str, str]] = []
     open_: list[str] = []
+    within: list[str] = []
     line: list[str] = []
     at = 0
 
@@ -71,8 +69,7 @@ def read_page(page: str | None) -> tuple[list[str], list[tuple[str, str]]]:
         text = " ".join(html.unescape("".join(line)).split())
         line.clear()
         if text:
-            tokens.append("#")
-            blocks.append(("/".join(open_), text))
+            blocks.append(("/".join(open_ + within), text))
 
     for tag in _TAG.finditer(page):
         if tag.start() > at:
@@ -83,20 +80,20 @@ def read_page(page: str | None) -> tuple[list[str], list[tuple[str, str]]]:
             continue
         close_block()
         if name not in CONTAINERS:
-            if not tag[2]:
-                tokens.append(name)
+            if name not in ("br", "hr"):
+                within = [] if tag[2] else [name]
         elif not tag[2]:
             open_.append(_label(name, tag[4]))
-            tokens.append(open_[-1])
+            within = []
         else:
             for depth in range(len(open_) - 1, -1, -1):
                 if open_[depth].partition(".")[0] == name:
                     del open_[depth:]
-                    tokens.append("/" + name)
+                    within = []
                     break
     line.append(page[at:])
     close_block()
-    return tokens, blocks
+    return blocks
 
 
 def fold(tokens: list[str]) -> list[str]:
@@ -119,72 +116,85 @@ def fold(tokens: list[str]) -> list[str]:
     return tokens
 
 
-def align(wrapper: list[str], stream: list[str]) -> list[str]:
-    """The wrapper extended to match ``stream`` too: tokens that either side lacks become optional."""
+def in_article(slot: str) -> bool:
+    return any(label.partition(".")[0] in ARTICLES for label in slot.split("/"))
 
-    def optional(tokens: list[str]) -> list[str]:
-        return [t if t.endswith(")?") else f"({t})?" for t in tokens]
 
-    plain = [t[1:-2] if t.endswith(")?") else t for t in wrapper]
-    out: list[str] = []
-    for kind, a, b, c, d in SequenceMatcher(None, plain, stream, autojunk=False).get_opcodes():
-        out += wrapper[a:b] if kind == "equal" else optional(wrapper[a:b]) + optional(stream[c:d])
-    return out
+def is_around(slot: str, outer_names: bool = True) -> bool:
+    """Whether a slot lies in a menu or the like; ``outer_names`` counts names of containers around an article too.
 
-
-def content_containers(sizes: dict[str, int]) -> list[str]:
-    """Of all containers with their amounts of text, those that hold the main text."""
-
-    def around(path: str) -> bool:
-        inside = False
-        for label in path.split("/"):
-            tag, *words = label.split(".")
-            inside = inside or tag in ARTICLES
-            if (tag in AROUND and not (inside and tag == "header")) or not AROUND_WORDS.isdisjoint(words):
-                return True
-        return False
-
-    left = {path: size for path, size in sizes.items() if not around(path)}
-    articles = [path for path in left if not ARTICLES.isdisjoint(re.split("[/.]", path))]
-    if articles or not left:
-        return sorted(articles)
-    most = max(left, key=lambda path: (left[path], path))
-    return sorted(path for path in left if path == most or path.startswith(most + "/"))
+    The names of ``html`` and ``body`` describe the layout of the page, not its text.
+    """
+    inside = False
+    for label in slot.split("/"):
+        tag, *words = label.split(".")
+        inside = inside or tag in ARTICLES
+        if tag in AROUND and not (inside and tag == "header"):
+            return True
+        if (inside or outer_names) and tag not in ("html", "body") and not AROUND_WORDS.isdisjoint(words):
+            return True
+    return False
+
+
+def select_text(blocks: list[tuple[str, str]], template: frozenset[str]) -> str:
+    """The main text among the blocks of a page whose host has the slots of ``template`` on every page alike."""
+    free = [block for block in blocks if not is_around(block[0])]
+    free = [block for block in free if in_article(block[0])] or free
+    own = [block for block in free if block[0] not in template]
+    if not own:  # an article in a container named after its sidebar, or a page that repeats the host's others
+        own = free or [block for block in blocks if in_article(block[0]) and not is_around(block[0], outer_names=False)]
+    return " ".join(text for _, text in own)
+
+
+def wrapper_slots(pages: DataFrame) -> DataFrame:
+    """``(host, slot, place, optional, repeated, template)``: the slots that half of a host's pages have, of ``pages(host, html)``."""
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows: list[tuple[str, str, int, int, int]] = []
+            for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                texts: dict[str, list[str]] = defaultdict(list)
+                for slot, text in read_page(page):
+                    texts[slot].append(text)
+                for place, (slot, found) in enumerate(texts.items()):
+                    digest = hashlib.blake2b("\n".join(found).encode("utf-8", "replace"), digest_size=8).digest()
+                    rows.append((host, slot, place, len(found), int.from_bytes(digest, "big", signed=True)))
+            columns = zip(*rows, strict=True) if rows else [()] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds, strict=True)], names)
+
+    names, kinds = ["host", "slot", "place", "blocks", "digest"], [pa.string(), pa.string(), pa.int32(), pa.int32(), pa.int64()]
+    found = pages.select("host", "html").mapInArrow(slots, "host string, slot string, place int, blocks int, digest long")
+    found = found.groupBy("host", "slot").agg(
+        F.count("*").alias("having"),
+        F.min("place").alias("place"),
+        (F.max("blocks") > 1).alias("repeated"),
+        ((F.min("digest") == F.max("digest")) & (F.count("*") >= TEMPLATE_PAGES)).alias("template"),
+    )
+    totals = pages.where(F.length("html") > 0).groupBy("host").agg(F.count("*").alias("pages"))
+    common = found.join(totals, "host").where(2 * F.col("having") >= F.col("pages"))
+    return common.select("host", "slot", "place", (F.col("having") < F.col("pages")).alias("optional"), "repeated", "template")
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``(host, wrapper, containers)`` for every host of ``pages(host, html)``."""
+    """``(host, wrapper)`` for every host of ``pages(host, html)``: its wrapper written out, with ``#`` for text."""
 
-    def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: dict[tuple[str, str, str], list[int]] = defaultdict(lambda: [0, 0])
-            for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                tokens, blocks = read_page(page)
-                found[host, "stream", "\t".join(fold(tokens))][0] += 1
-                for path, text in blocks:
-                    found[host, "container", path][1] += len(text)
-            rows = [(*key, *counts) for key, counts in found.items()]
-            yield pa.RecordBatch.from_pylist([dict(zip(("host", "kind", "value", "pages", "chars"), row, strict=True)) for row in rows], schema)
-
-    schema = pa.schema([("host", pa.string()), ("kind", pa.string()), ("value", pa.string()), ("pages", pa.int64()), ("chars", pa.int64())])
-
-    def infer(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["n", "value"])
-        wrapper: list[str] = []
-        for i, stream in enumerate(rows.value[rows.kind == "stream"]):
-            tokens = [t for t in stream.split("\t") if t]
-            wrapper = align(wrapper, tokens) if i else tokens
-        sizes = rows[rows.kind == "container"]
-        containers = content_containers(dict(zip(sizes.value, sizes.chars, strict=True)))
-        return pd.DataFrame({"host": [rows.host.iloc[0]], "wrapper": [" ".join(wrapper)], "containers": [containers]})
-
-    counted = pages.select("host", "html").mapInArrow(streams, "host string, kind string, value string, pages long, chars long")
-    counted = counted.groupBy("host", "kind", "value").agg(F.sum("pages").alias("pages"), F.sum("chars").alias("chars"))
-    order = Window.partitionBy("host", "kind").orderBy(F.desc("pages"), F.desc("chars"), "value")
-    kept = counted.withColumn("n", F.row_number().over(order)).where(
-        F.col("n") <= F.when(F.col("kind") == "stream", STREAMS_PER_HOST).otherwise(CONTAINERS_PER_HOST)
-    )
-    return kept.groupBy("host").applyInPandas(infer, "host string, wrapper string, containers array<string>")
+    @F.arrow_udf("string")
+    def written(hosts: pa.Array) -> pa.Array:
+        out = []
+        for slots in hosts.to_pylist():
+            parts = []
+            for slot in slots:
+                around, _, block = slot["slot"].rpartition("/")
+                if block.partition(".")[0] in CONTAINERS:
+                    around, block = slot["slot"], ""
+                tokens = [*filter(None, [block]), "#"]
+                part = " ".join(filter(None, [around, *fold(tokens * 2 if slot["repeated"] else tokens)]))
+                parts.append(f"({part})?" if slot["optional"] else part)
+            out.append(" ".join(parts))
+        return pa.array(out, pa.string())
+
+    slots = F.sort_array(F.collect_list(F.struct("place", "slot", "optional", "repeated")))
+    return wrapper_slots(pages).groupBy("host").agg(slots.alias("slots")).select("host", written("slots").alias("wrapper"))
 
 
 def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -196,16 +206,11 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
     """
     host = F.lower(F.coalesce(F.regexp_extract(url_col, r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]+)", 1), F.lit("")))
     named = pages.select(host.alias("host"), F.struct(*[c for c in pages.columns if c != html_col]).alias("page"), F.col(html_col).alias("html"))
-    wrappers = infer_wrappers(named).select("host", "containers")
+    templates = wrapper_slots(named).where("template").groupBy("host").agg(F.collect_list("slot").alias("template"))
 
     @F.arrow_udf("string")
-    def extract(page: pa.Array, containers: pa.Array) -> pa.Array:
-        out = []
-        for text, paths in zip(page.to_pylist(), containers.to_pylist(), strict=True):
-            slots, blocks = frozenset(paths or ()), read_page(text)[1]
-            if slots.isdisjoint(path for path, _ in blocks):  # a page unlike its host's others
-                slots = frozenset(content_containers({path: len(block) for path, block in blocks}))
-            out.append(" ".join(block for path, block in blocks if path in slots))
-        return pa.array(out, pa.string())
+    def extract(page: pa.Array, template: pa.Array) -> pa.Array:
+        rows = zip(page.to_pylist(), template.to_pylist(), strict=True)
+        return pa.array([select_text(read_page(text), frozenset(slots or ())) for text, slots in rows], pa.string())
 
-    return named.join(wrappers, "host", "left").select("page.*", extract("html", "containers").alias("text"))
+    return named.join(templates, "host", "left").select("page.*", extract("html", "template").alias("text"))

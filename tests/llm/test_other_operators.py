@@ -56,6 +56,20 @@ def test_main_text_of_article_and_plain_templates(spark):
     assert found == {1: "One & all two bold three four five", 2: "Other", 3: "A longer text stands here.", 4: "Short.", 5: "", 6: ""}
 
 
+def texts_of(spark, bodies: list[str]) -> list[str]:
+    rows = [(i, f"http://c.example/{i}", body) for i, body in enumerate(bodies)]
+    return [r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_main_text_is_what_varies_between_pages_without_article(spark):
+    body = "<body class='right-sidebar'><div class=brand>Our house paper</div><div class=entry-title><h1>Title {0}</h1></div><div class=entry-content><p>Text {0}</p></div><p>All rights kept</p></body>"
+    assert texts_of(spark, [body.format(i) for i in range(4)]) == [f"Title {i} Text {i}" for i in range(4)]
+
+
+def test_article_inside_a_container_named_after_its_sidebar(spark):
+    assert texts_of(spark, ["<div class=has-sidebar><article><p>Kept</p></article><aside>Not kept</aside></div>"]) == ["Kept"]
+
+
 def test_wrapper_has_repeated_and_optional_groups(spark):
     rows = [("h", page("<article><p>a</p><p>b</p></article>")), ("h", page("<article><h2>t</h2><p>a</p></article>"))]
     row = infer_wrappers(spark.createDataFrame(rows, "host string, html string")).first()
