@@ -5,10 +5,15 @@ lower case, no copyright lines, one spelling for words that licences spell in
 several ways, no punctuation, single spaces.  The SHA-256 digest of that form
 is looked up among those of known licences and notices, which get the same
 treatment.  Only whole texts, paragraphs and lines match, never parts of them.
+Of longer licences, each paragraph that no other licence has is known too, and
+short ones are also looked up as the run of paragraphs that starts like them.
 """
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,10 +67,33 @@ of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Publ
 You should have received a copy of the GNU General Public License along with this program. If not, see
 <https://www.gnu.org/licenses/>."""
 
+_BSD_2 = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING,
+BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT
+SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING
+NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_BSD_3 = _BSD_2.replace(
+    "THIS SOFTWARE IS",
+    """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+
+THIS SOFTWARE IS""",
+)
+
 #: SPDX identifiers with licence texts, and with the names that notices give the licences.
-TEXTS = {"MIT": _MIT, "ISC": _ISC, "Apache-2.0": _APACHE, "GPL-3.0-or-later": _GPL}
+TEXTS = {"MIT": _MIT, "ISC": _ISC, "BSD-2-Clause": _BSD_2, "BSD-3-Clause": _BSD_3, "Apache-2.0": _APACHE, "GPL-3.0-or-later": _GPL}
+TEXTS["GPL-2.0-or-later"] = _GPL.replace("either version 3", "either version 2")
 NAMES = {
-    "MIT": ["MIT License"],
+    "MIT": ["MIT License", "MIT License (MIT)"],
     "ISC": ["ISC License"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
     "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License"],
@@ -86,35 +114,77 @@ NOTICES = ["{}", "The {}", "Licensed under {}", "Licensed under the {}", "Releas
 NOTICES += [f"{work} is {verb} under {the}{{}}" for work in ("This work", "This file", "This software", "This project") for verb in ("licensed", "released") for the in ("", "the ")]
 
 
+#: Long licences, one file each, named by SPDX identifier.
+FULL_TEXTS = Path(__file__).with_name("license_texts")
+#: What follows the terms of a long licence: advice on how to apply it.
+_ADVICE = re.compile(r"\n[ \t]*END OF TERMS AND CONDITIONS.*", re.S)
+_BLANK_LINE = r"\n[ \t\r]*\n"
+#: Shorter paragraphs, such as headings, do not tell licences apart.
+PARAGRAPH_WORDS = 12
+
 #: Every known licence and notice has one of these before normalisation too, in any letter case.
-MARKERS = r"(?i)licen[cs]e|permission|\bcc|creative\s+commons"
+MARKERS = r"(?i)licen[cs]e|permission|redistribution|\bcc|creative\s+commons"
+#: First words of the short licences, and the most paragraphs that they are divided into.
+SHORT_START = r"(?i)^\W*(?:permission\s+is\s+hereby\s+granted|permission\s+to\s+use|redistribution\s+and\s+use)"
+SHORT_PARAGRAPHS = 6
+
+
+#: Lines that name a year or holder, not lines of a licence that happen to begin with the word.
+COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(?:copyright\b|\(c\)|©)(?=[\s:]*(?:\(c\)|©|[0-9\[<{]|by\b)|[^\n]*(?:[0-9]{4}|reserved))[^\n]*$"
 
 
 def canonical(text: Column) -> Column:
     """The form under which equal licence texts are equal strings."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(?:copyright\b|\(c\)|©)[^\n]*$", " ")
+    text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
     for pattern, to in EQUIVALENT:
         text = F.regexp_replace(text, pattern, to)
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
 
 
+def known_texts() -> tuple[list[tuple[str, str]], list[tuple[str, str]]]:
+    """Whole licences and notices, with and without title, and the paragraphs of licences, each with its SPDX identifier."""
+    whole = [(notice.format(name), spdx) for spdx, names in NAMES.items() for name in names for notice in NOTICES]
+    paragraphs = []
+    for spdx, text in TEXTS.items():
+        titles = ["", *(the + name for name in NAMES.get(spdx, ()) for the in ("", "The "))]
+        whole += [(f"{title}\n\n{rights}\n\n{text}", spdx) for title in titles for rights in ("", "All rights reserved.")]
+        paragraphs += [(part, spdx) for part in re.split(_BLANK_LINE, text)]
+    for file in sorted(FULL_TEXTS.glob("*.txt")):
+        text, spdx = file.read_text("utf-8").strip(), file.stem
+        terms = _ADVICE.sub("", text)
+        for form in (text, terms, terms + "\n\nEND OF TERMS AND CONDITIONS"):
+            whole += [(form, spdx), (re.split(_BLANK_LINE, form, maxsplit=1)[1], spdx)]
+        paragraphs += [(part, spdx) for part in re.split(_BLANK_LINE, terms)]
+    return whole, [(part, spdx) for part, spdx in paragraphs if len(part.split()) >= PARAGRAPH_WORDS]
+
+
 def known_digests(frame: DataFrame) -> DataFrame:
-    """``(digest, license_id)`` of the licences and notices known here, some four hundred rows."""
-    rows = [(text, spdx) for spdx, text in TEXTS.items()]
-    rows += [(notice.format(name), spdx) for spdx, names in NAMES.items() for name in names for notice in NOTICES]
-    known = frame.sparkSession.createDataFrame(rows, "text string, license_id string")
-    return known.groupBy(F.sha2(canonical(F.col("text")), 256).alias("digest")).agg(F.min("license_id").alias("license_id"))
+    """``(digest, license_id)`` of the licences, notices and distinctive paragraphs known here, some thousand rows."""
+    whole, paragraphs = known_texts()
+    rows = [(text, spdx, True) for text, spdx in whole] + [(text, spdx, False) for text, spdx in paragraphs]
+    known = frame.sparkSession.createDataFrame(rows, "text string, license_id string, whole boolean")
+    known = known.groupBy(F.sha2(canonical(F.col("text")), 256).alias("digest")).agg(
+        F.min(F.when(F.col("whole"), F.col("license_id"))).alias("named"), F.min("license_id").alias("first"), F.max("license_id").alias("last")
+    )
+    return known.where("named is not null or first = last").select("digest", F.coalesce("named", "first").alias("license_id"))
 
 
 def license_scan(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(<id_col>, license_id, whole_text)`` for every licence found in a document.
 
     ``whole_text`` tells documents that are nothing but the licence from those
-    that hold it as a paragraph or line.  NULL and empty texts match nothing;
+    that hold it as a paragraph or line.  The full GPL texts also hold the notice
+    that they recommend, which is a find of its own.  NULL and empty texts match nothing;
     rows that repeat an id pool their finds.
     """
     text = F.col("text")
-    parts = F.concat(F.array(text), F.split(text, r"\n[ \t\r]*\n"), F.split(text, r"\n"))
+    paragraphs = F.split(text, _BLANK_LINE)
+
+    def runs(paragraph: Column, place: Column) -> Column:
+        lengths = F.when(paragraph.rlike(SHORT_START), F.sequence(F.lit(2), F.lit(SHORT_PARAGRAPHS))).otherwise(F.array().cast("array<int>"))
+        return F.transform(lengths, lambda n: F.array_join(F.slice(paragraphs, place + 1, n), "\n\n"))
+
+    parts = F.concat(F.array(text), paragraphs, F.split(text, r"\n"), F.flatten(F.transform(paragraphs, runs)))
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(text.rlike(MARKERS))
     parts = rows.select("id", "text", F.explode(parts).alias("part")).where(F.col("part").rlike(MARKERS))
     parts = parts.withColumn("whole_text", F.col("part") == text)

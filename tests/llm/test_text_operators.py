@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablepulse.llm.fingerprints import fingerprints_with_edits
 from tablepulse.llm.jaccard_join import similarity_components
-from tablepulse.llm.licenses import license_scan
+from tablepulse.llm.licenses import FULL_TEXTS, TEXTS, license_scan
 from tablepulse.llm.packing import pack_documents
 from tablepulse.llm.personal_data import PersonalDataModel, find_personal_data, redact, rule_spans, spans_text
 from tablepulse.llm.sentencepiece_ids import piece_ids, piece_text
@@ -176,6 +177,21 @@ def test_license_forms_that_count_as_equal(spark):
     assert found == {(1, "MIT", False), (2, "GPL-3.0-only", True), (6, "CC-BY-NC-4.0", True)}
 
 
+def test_license_texts_are_found_whole_and_inside_documents(spark):
+    full = {file.stem: file.read_text("utf-8") for file in FULL_TEXTS.glob("*.txt")}
+    rows, expected = [], set()
+    for name, text in (TEXTS | full).items():
+        wrapped = "\n\n".join(textwrap.fill(part, 71) for part in text.split("\n\n")) if name in TEXTS else text
+        rows += [(name, wrapped), (f"{name} inside", f"Some words.\n\n{wrapped}\n\nMore words.")]
+        expected |= {(name, name, True), (f"{name} inside", name, False)}
+    rows.append(("titled", f"The MIT License (MIT)\n\nCopyright (c) 2020 Nobody\n\n{TEXTS['MIT']}\n"))
+    expected.add(("titled", "MIT", True))
+    # The full texts end with the notice to put into programs.
+    expected |= {(f"GPL-{v}.0-only{where}", f"GPL-{v}.0-or-later", False) for v in (2, 3) for where in ("", " inside")}
+    found = {tuple(r) for r in license_scan(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert found == expected
+
+
 def test_rule_spans_and_redaction(spark):
     # Made-up addresses and numbers.
     text = "é a@b.c_d@e.f 1.2.3.4.5 300.1.1.1, 4111 1111 1111 1111 or +1 (529) 555-1546."
