@@ -70,6 +70,13 @@ def test_article_inside_a_container_named_after_its_sidebar(spark):
     assert texts_of(spark, ["<div class=has-sidebar><article><p>Kept</p></article><aside>Not kept</aside></div>"]) == ["Kept"]
 
 
+def test_lists_stay_on_a_host_with_very_many_container_names(spark):
+    name = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    body = F.concat(F.lit("<article class='"), name, F.lit("'><p>A longer text</p><ul><li>"), name, F.lit("</li></ul></article>"))
+    pages = spark.range(20_001).select(name.alias("name"), F.lit("http://d.example/").alias("url"), body.alias("html"))
+    assert main_text(pages).where(F.col("text") != F.concat(F.lit("A longer text "), "name")).count() == 0
+
+
 def test_wrapper_has_repeated_and_optional_groups(spark):
     rows = [("h", page("<article><p>a</p><p>b</p></article>")), ("h", page("<article><h2>t</h2><p>a</p></article>"))]
     row = infer_wrappers(spark.createDataFrame(rows, "host string, html string")).first()
