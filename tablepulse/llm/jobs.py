@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablepulse.llm.chat_format import perspectives
+from tablepulse.llm.fertility import quality_rules
 from tablepulse.llm.fingerprints import fingerprint_text, fingerprints_with_edits
 from tablepulse.llm.jaccard_join import similarity_components
 from tablepulse.llm.licenses import license_scan
@@ -20,6 +21,7 @@ from tablepulse.llm.page_text import main_text
 from tablepulse.llm.personal_data import RULES, find_personal_data, spans_text
 from tablepulse.llm.sentencepiece_ids import piece_ids, piece_text
 from tablepulse.llm.toxicity import fit, toxicity_score
+from tablepulse.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -99,3 +101,13 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = [(F.size("base_spans") - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(RULES)]
     digest = F.sha2(spans_text(F.col("base_spans")).cast("binary"), 256)
     return found.select("doc_id", *counts, digest.alias("base_sha256"), spans_text(F.col("spans")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four leading components; ``deviation`` is NULL where it exceeds a long."""
+    return whiten(_table(spark, folder, "embeddings")).withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts and token measures of every document, and whether it is kept."""
+    return quality_rules(_table(spark, folder, "documents"))
