@@ -31,6 +31,8 @@ from tablepulse.llm.components import ensure_checkpoint_dir
 TOLERANCE = 1e-13
 #: Directions whose image is smaller than this share of the largest one are rounding errors.
 NOISE = 1e-12
+#: Tasks that add up what the tasks over the rows have found.
+SUMMING_TASKS = 16
 
 
 @dataclass(frozen=True)
@@ -49,20 +51,24 @@ class Whitening:
     identity_error: float
 
 
-def _matrix(column: pa.Array, size: int) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _total(rows: DataFrame, size: int, part: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> np.ndarray:
-    """Sum of ``part(vectors)`` over all batches of rows: within each task first, then by Spark."""
+def _total(rows: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> np.ndarray:
+    """Sum of ``part(vectors)`` over all batches of rows: within each task, then within ``SUMMING_TASKS``, then here."""
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(part(_matrix(batch.column(0), size)).ravel() for batch in batches if batch.num_rows)
-        if isinstance(total, np.ndarray):
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "value"])
+    def summed(part: Callable[[np.ndarray], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = sum(part(_matrix(batch.column(0))).ravel() for batch in batches if batch.num_rows)
+            if isinstance(total, np.ndarray):
+                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(total)], pa.array(total))], ["total"])
 
-    added = rows.mapInArrow(add, f"place long, value {kind}").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
-    return added["value"].to_numpy()[np.argsort(added["place"].to_numpy())]
+        return add
+
+    schema = f"total array<{kind}>"
+    per_task = rows.mapInArrow(summed(part), schema).repartition(SUMMING_TASKS)
+    return _matrix(per_task.mapInArrow(summed(lambda x: x.sum(axis=0)), schema).toArrow()["total"].combine_chunks()).sum(axis=0)
 
 
 def _orthonormal(block: np.ndarray, basis: np.ndarray, least: float) -> np.ndarray:
@@ -87,12 +93,12 @@ def _leading_axes(rows: DataFrame, mean: np.ndarray, spread: float, wanted: int)
         right = np.hstack([right, block])
         # X v without what earlier left vectors hold of it, scaled to unit length.
         ask = block - known @ (back.T @ block)
-        inner = _total(rows, size, lambda x: _inner(x - mean, ask, known)).reshape(-1, ask.shape[1])
+        inner = _total(rows, lambda x: _inner(x - mean, ask, known)).reshape(-1, ask.shape[1])
         ask, inner = ask - known @ inner[ask.shape[1] :], inner[: ask.shape[1]] - inner[ask.shape[1] :].T @ inner[ask.shape[1] :]
         lengths, turn = np.linalg.eigh(inner)
         ask = ask @ (turn / np.sqrt(np.maximum(lengths, max(1e-15 * lengths[-1], (NOISE * spread) ** 2))))
         # X'u, with the same correction once more, as the first one was only as good as its rounding.
-        inner = _total(rows, size, lambda x: np.vstack([_inner(x - mean, ask, known), _back(x - mean, ask)])).reshape(-1, ask.shape[1])
+        inner = _total(rows, lambda x: np.vstack([_inner(x - mean, ask, known), _back(x - mean, ask)])).reshape(-1, ask.shape[1])
         inner, held, pull = np.split(inner, [ask.shape[1], ask.shape[1] + known.shape[1]])
         ask, pull = ask - known @ held, pull - back @ held
         lengths, turn = np.linalg.eigh(inner - held.T @ held)
@@ -126,20 +132,20 @@ def _grid(vectors: DataFrame, id_col: str, vector_col: str, steps: int) -> DataF
     return rows.select("id", F.transform("v", lambda c: F.floor(c * steps)).alias("x"))
 
 
-def fit_whitening(grid: DataFrame, size: int, components: int = 4) -> Whitening:
-    """Axes of the distinct vectors of ``grid(x)``, whole numbers and ``size`` of them each.
+def fit_whitening(grid: DataFrame, components: int = 4) -> Whitening:
+    """Axes of the distinct vectors of ``grid(x)``, whole numbers and equally many of them each.
 
     The distinct vectors are written to the checkpoint folder once, as every
     step reads them.  Axes without variance are left out.
     """
     ensure_checkpoint_dir(grid.sparkSession)
     rows = grid.select("x").distinct().checkpoint()
-    exact = _total(rows, size, lambda x: np.append(x.sum(axis=0), len(x)), "long")
+    exact = _total(rows, lambda x: np.append(x.sum(axis=0), len(x)), "long")
     sums, count = exact[:-1], int(exact[-1])
     mean = sums / count
-    spread = float(_total(rows, size, lambda x: ((x - mean) ** 2).sum(keepdims=True))[0])
+    spread = float(_total(rows, lambda x: ((x - mean) ** 2).sum(keepdims=True))[0])
     if not spread:
-        return Whitening(count, sums, np.zeros((size, 0)), np.zeros(0), np.zeros(0), 0.0)
+        return Whitening(count, sums, np.zeros((len(mean), 0)), np.zeros(0), np.zeros(0), 0.0)
     axes, values = _leading_axes(rows, mean, spread**0.5, components)
     variances = values**2 / count
 
@@ -147,7 +153,7 @@ def fit_whitening(grid: DataFrame, size: int, components: int = 4) -> Whitening:
         white = (x - mean) @ (axes / np.sqrt(variances))
         return np.vstack([white.sum(axis=0), white.T @ white])
 
-    first, *second = _total(rows, size, moments).reshape(-1, len(values)) / count
+    first, *second = _total(rows, moments).reshape(-1, len(values)) / count
     error = np.abs(np.array(second) - np.outer(first, first) - np.eye(len(values))).max()
     return Whitening(count, sums, axes, variances, variances / (spread / count), float(error))
 
@@ -183,16 +189,15 @@ def whiten(vectors: DataFrame, components: int = 4, steps: int = 256, id_col: st
     common = grid.groupBy(F.size("x").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if common is None:
         return vectors.sparkSession.createDataFrame([], schema)
-    size = common["size"]
-    grid = grid.where(F.size("x") == size)
-    fit = fit_whitening(grid, size, components)
+    grid = grid.where(F.size("x") == common["size"])
+    fit = fit_whitening(grid, components)
     mean, scaled, found = fit.sums / fit.count, fit.axes / np.sqrt(fit.variances), len(fit.variances)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows or not found:
                 continue
-            x = _matrix(batch.column(1), size)
+            x = _matrix(batch.column(1))
             row, axis = np.divmod(np.arange(len(x) * found), found)
             columns = [
                 batch.column(0).take(pa.array(row)),

@@ -68,7 +68,9 @@ def test_junk_lies_outside_the_bands_of_its_language(spark):
     for i in range(400):
         lang = ("en", "de", None)[i % 3]
         words = rng.choices((prose[lang or "en"]).split(), k=rng.randint(90, 110))
-        rows.append((i, (" |*# " if i % 20 == 0 else " ").join(words), lang))
+        if i % 20 == 0:
+            words = [word + rng.choice(("***", "###", "$$$", "|%|")) for word in words]
+        rows.append((i, " ".join(words), lang))
     found = quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
     rejected, junk = {r["doc_id"] for r in found if not r["kept"]}, set(range(0, 400, 20))
     assert junk <= rejected and len(rejected - junk) <= 0.01 * 380
