@@ -65,15 +65,15 @@ def test_junk_lies_outside_the_bands_of_its_language(spark):
     rng = random.Random(9)
     prose = {"en": "the house of many people was open and they went there with some water for every small garden near town", "de": "das alte Haus war offen und viele Leute gingen mit etwas Wasser dorthin für jeden kleinen Garten"}
     rows = []
-    for i in range(400):
+    for i in range(600):
         lang = ("en", "de", None)[i % 3]
-        words = rng.choices((prose[lang or "en"]).split(), k=rng.randint(90, 110))
+        words = rng.choices((prose[lang or "en"]).split(), k=rng.randint(60, 150 if i % 20 == 0 else 500))
         if i % 20 == 0:
             words = [word + rng.choice(("***", "###", "$$$", "|%|")) for word in words]
         rows.append((i, " ".join(words), lang))
     found = quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
-    rejected, junk = {r["doc_id"] for r in found if not r["kept"]}, set(range(0, 400, 20))
-    assert junk <= rejected and len(rejected - junk) <= 0.01 * 380
+    rejected, junk = {r["doc_id"] for r in found if not r["kept"]}, set(range(0, 600, 20))
+    assert junk <= rejected and len(rejected - junk) <= 0.01 * 570
     assert all(r["outside"] for r in found if not r["kept"])
 
 
