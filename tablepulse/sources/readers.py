@@ -66,7 +66,7 @@ def read_csv(spark: SparkSession, path: str | list[str], infer: str = "numeric",
     return raw.select(*typed)
 
 
-def _is_one_object(line: Column) -> Column:
+def is_one_object(line: Column) -> Column:
     """True for text that is one complete JSON object and nothing else.
 
     A parser stops at the end of the first value.  Read as the first of two
@@ -92,7 +92,7 @@ def read_json(spark: SparkSession, path: str | list[str], **options) -> DataFram
     opts.update({k: str(v) for k, v in options.items()})
     lines = spark.read.options(**opts).text(path)
     folders = lines.columns[1:]  # columns named by the folders of the files
-    lines = lines.where(F.col("value").rlike(r"\S")).withColumn("whole", _is_one_object(F.col("value")))
+    lines = lines.where(F.col("value").rlike(r"\S")).withColumn("whole", is_one_object(F.col("value")))
     # What is not an object is shown to the schema inference as an unfinished one.
     texts = lines.select(F.when(F.col("whole"), F.col("value")).otherwise("{"))
     as_text = getattr(texts._jdf, "as")(spark.sparkContext._jvm.org.apache.spark.sql.Encoders.STRING())

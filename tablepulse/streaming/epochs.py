@@ -10,7 +10,7 @@ the replay writes nothing, so no batch is counted twice.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,17 +37,16 @@ def _is_complete(spark: SparkSession, folder: str, batch_id: int) -> bool:
     return any(files.exists(spark, f"{folder}/{name}/_SUCCESS") for name in own)
 
 
-def epoch_writer(folder: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each batch's rows once per batch id."""
+def epoch_writer(folder: str, transform: Callable[[DataFrame], DataFrame] | None = None, partition_by: Sequence[str] = ()):
+    """A ``foreachBatch`` function writing each batch's rows once per batch id, in one folder per value of ``partition_by``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if _is_complete(spark, folder, batch_id):
             return
         out = transform(batch) if transform is not None else batch
-        out.withColumn("_epoch", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(
-            f"{folder}/epoch={batch_id}-{uuid.uuid4().hex[:8]}"
-        )
+        writer = out.withColumn("_epoch", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").partitionBy(*partition_by)
+        writer.parquet(f"{folder}/epoch={batch_id}-{uuid.uuid4().hex[:8]}")
 
     return write
 
@@ -85,13 +84,22 @@ def _snapshots(spark: SparkSession, folder: str) -> dict[int, str]:
     return out
 
 
-def read_totals(spark: SparkSession, folder: str, keys: list[str], schema: str) -> DataFrame:
-    """Newest total per key from update-mode outputs: the newest snapshot plus
-    the epochs after it, so reading does not grow with the whole history."""
+def current_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The newest snapshot and the complete epochs after it, so reading does not grow with the whole history."""
     snaps = _snapshots(spark, folder)
     start = max(snaps) if snaps else -1
-    later = [p for b, p in _complete_epochs(spark, folder).items() if b > start]
-    paths = ([snaps[start]] if snaps else []) + later
+    later = [path for batch, path in sorted(_complete_epochs(spark, folder).items()) if batch > start]
+    return ([snaps[start]] if snaps else []) + later
+
+
+def last_epoch(spark: SparkSession, folder: str) -> int | None:
+    """The newest complete batch id."""
+    return max(_complete_epochs(spark, folder), default=None)
+
+
+def read_totals(spark: SparkSession, folder: str, keys: list[str], schema: str) -> DataFrame:
+    """Newest total per key from update-mode outputs."""
+    paths = current_folders(spark, folder)
     if not paths:
         return latest_per_key(spark.createDataFrame([], f"{schema}, _epoch bigint"), keys)
     return latest_per_key(spark.read.parquet(*paths), keys)
