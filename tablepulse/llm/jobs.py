@@ -19,7 +19,7 @@ from tablepulse.llm.neighbours import nearest_neighbours
 from tablepulse.llm.packing import pack_documents
 from tablepulse.llm.page_text import main_text
 from tablepulse.llm.personal_data import RULES, find_personal_data, spans_text
-from tablepulse.llm.sentencepiece_ids import piece_ids, piece_text
+from tablepulse.llm.sentencepiece_ids import pieces_and_text
 from tablepulse.llm.toxicity import fit, toxicity_score
 from tablepulse.llm.whitening import whiten
 
@@ -90,8 +90,9 @@ def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 def sentencepiece_encoded(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and whether decoding them gives its text back."""
     texts = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    encoded = texts.withColumn("ids", piece_ids("text"))
-    return encoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), (piece_text("ids") == F.col("text")).alias("round_trip"))
+    encoded = texts.withColumn("pieces", pieces_and_text("text"))
+    ids = F.col("pieces.ids")
+    return encoded.select("doc_id", ids.alias("ids"), F.size(ids).alias("n_ids"), (F.col("pieces.text") == F.col("text")).alias("round_trip"))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -215,12 +215,24 @@ def _path(tokenizer_dir: str | None) -> str:
 
 
 def piece_ids(text: str | Column, tokenizer_dir: str | None = None) -> Column:
-    """Column of piece ids; the vocabulary's folder defaults to the one that ``TOKENIZER_DIR`` names."""
+    """Column of piece ids, none for a NULL or empty text; the vocabulary's folder defaults to the one that ``TOKENIZER_DIR`` names."""
     path = _path(tokenizer_dir)
     return F.arrow_udf(lambda texts: encode(texts, path), "array<int>")(text)
 
 
 def piece_text(ids: str | Column, tokenizer_dir: str | None = None) -> Column:
-    """Column of texts spelt by piece ids, the inverse of ``piece_ids``."""
+    """Column of texts spelt by piece ids, the inverse of ``piece_ids``; NULL lists give empty texts."""
     path = _path(tokenizer_dir)
     return F.arrow_udf(lambda lists: decode(lists, path), "string")(ids)
+
+
+def pieces_and_text(text: str | Column, tokenizer_dir: str | None = None) -> Column:
+    """Column with the ``ids`` of a text and the ``text`` that they spell, from one encoding; NULL counts as empty."""
+    path = _path(tokenizer_dir)
+
+    @F.arrow_udf("ids array<int>, text string")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encode(texts, path)
+        return pa.StructArray.from_arrays([ids, decode(ids, path)], ["ids", "text"])
+
+    return both(text)
