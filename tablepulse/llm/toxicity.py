@@ -8,8 +8,8 @@ insult.  Embeddings and layer are trained jointly in numpy.  A misspelt or
 inflected word never seen in training shares most n-grams with known ones.
 
 Training reads a bounded sample: at most ``SAMPLE_ROWS`` toxic and twice as many
-clean labelled texts, chosen by a hash of their ids.  Scoring reads every text
-whole.
+clean labelled texts, chosen by a hash of their ids, of at most ``LONGEST_BYTES``
+each and ``SAMPLE_BYTES`` in all per label.  Scoring reads every text whole.
 """
 
 from __future__ import annotations
@@ -18,12 +18,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablepulse.llm.words import FOLDED_CODES, IS_SPACE, text_chunks, word_spans
 
 SAMPLE_ROWS = 800
+#: Longest text to learn from, and all texts of one label together.
+LONGEST_BYTES, SAMPLE_BYTES = 1 << 16, 3 << 20
 PASSAGE_WORDS = 8
 GRAM_BYTES = (4, 5, 6)
 BUCKET_BITS = 18
@@ -82,26 +84,31 @@ def train(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
     toxic = np.asarray(toxic, float)
     if not 0 < toxic.sum() < len(toxic):
         return ToxicityModel(np.zeros(BUCKETS + 1, np.float32), 30.0 if toxic.sum() else -30.0)
-    grams, sizes, owner = [], [], []
+    # N-grams are kept for one chunk of texts at a time; what a step needs beyond them is made anew for each chunk.
+    chunks: list[tuple[np.ndarray, np.ndarray]] = []
+    owner = []
     for first, data, offsets in text_chunks(pa.array(texts, pa.string())):
         edges, text = _passages(data, offsets)
         found = _grams(data).T
         passage = np.searchsorted(edges, np.arange(len(found)), "right") - 1
         kept = (found < BUCKETS) & (passage >= 0)[:, None]
-        grams.append(found[kept].astype(np.int32))
-        sizes.append(np.bincount(np.repeat(passage, kept.sum(axis=1) * (passage >= 0)), minlength=len(text)))
+        chunks.append((found[kept].astype(np.int32), np.bincount(np.repeat(passage, kept.sum(axis=1) * (passage >= 0)), minlength=len(text))))
         owner.append(text + first)
-    grams, sizes, owner = np.concatenate(grams), np.concatenate(sizes), np.concatenate(owner)
-    passage, share = np.repeat(np.arange(len(sizes)), sizes), 1 / np.maximum(sizes, 1)
+    owner = np.concatenate(owner)
     even = np.where(toxic == 1, 0.5 / toxic.sum(), 0.5 / (len(toxic) - toxic.sum()))
     random = np.random.default_rng(1)
     embeddings, layer, intercept = random.normal(0, 0.01, (BUCKETS, DIMENSIONS)), random.normal(0, 1, DIMENSIONS), -3.0
     moved = [np.zeros_like(embeddings), np.zeros_like(layer)]
     for _ in range(STEPS):
-        odds = intercept + np.bincount(passage, (embeddings @ layer)[grams], len(sizes)) * share
-        pooled, part = _pool(odds, owner, len(toxic))
+        weights = embeddings @ layer
+        odds = np.concatenate([np.bincount(np.repeat(np.arange(len(sizes)), sizes), weights[grams], len(sizes)) / np.maximum(sizes, 1) for grams, sizes in chunks])
+        pooled, part = _pool(intercept + odds, owner, len(toxic))
         error = (1 / (1 + np.exp(-pooled)) - toxic) * even
-        slope = np.bincount(grams, ((error[owner] * part) * share)[passage], BUCKETS)
+        slope, at = np.zeros(BUCKETS), 0
+        for grams, sizes in chunks:
+            passages = slice(at, at + len(sizes))
+            slope += np.bincount(grams, np.repeat(error[owner[passages]] * part[passages] / np.maximum(sizes, 1), sizes), BUCKETS)
+            at += len(sizes)
         # Steps are scaled by the largest slope: n-grams seen in many texts move, chance ones hardly.
         for values, step, past, rate in ((embeddings, slope[:, None] * layer, moved[0], 1.0), (layer, embeddings.T @ slope, moved[1], 0.02)):
             past *= 0.8
@@ -129,9 +136,11 @@ def fit(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("toxic")).where("id is not null and toxic in (0, 1)")
     order = [F.xxhash64("id"), F.col("id")]
     chosen = known.where("toxic = 1").orderBy(*order).limit(SAMPLE_ROWS).union(known.where("toxic = 0").orderBy(*order).limit(2 * SAMPLE_ROWS))
-    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.coalesce(F.octet_length("text"), F.lit(0)) <= LONGEST_BYTES)
     # At most 3 * SAMPLE_ROWS ids, so the broadcast does not grow with the data.
-    rows = texts.join(F.broadcast(chosen), "id").select("id", "text", "toxic").orderBy("id", "text").toArrow()
+    upto = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(*order, "text"))
+    found = texts.join(F.broadcast(chosen), "id").withColumn("upto", F.coalesce(upto, F.lit(0))).where(F.col("upto") <= SAMPLE_BYTES)
+    rows = found.select("id", "text", "toxic").orderBy("id", "text").toArrow()
     return train(rows["text"].to_pylist(), rows["toxic"].to_numpy())
 
 
