@@ -25,12 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Tasks that the pages of one host are dealt to.
+SPREAD = 32
 #: Pages that must agree on a slot's text before it counts as part of the template.
 TEMPLATE_PAGES = 3
 LONGEST_GROUP = 6
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b[^>]*/>"
     r"|<(script|style|title|textarea|noscript|template|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>"
     r"|<[!?][^>]*>",
@@ -38,6 +41,8 @@ _TAG = re.compile(
 )
 _NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORDS = re.compile(r"[a-z]+")
+#: What may stand beside a word for surroundings in the name of something inside an article.
+_PLAIN_WORDS = frozenset("area bar block bottom box btn button buttons container content footer header inline item items left link links list page post posts right section site slot top unit wrap wrapper".split())
 
 CONTAINERS = frozenset("html body main article section div nav header footer aside form table ul ol dl menu dialog figure select button fieldset".split())
 BLOCKS = CONTAINERS | frozenset("address blockquote br caption center dd details dt figcaption h1 h2 h3 h4 h5 h6 hr li option p pre summary tbody td tfoot th thead tr".split())
@@ -51,9 +56,18 @@ AROUND_WORDS = AROUND | frozenset(
 
 
 def _label(tag: str, attributes: str) -> str:
-    """The tag with the words of its class, id and role, such as ``div.page.content``."""
-    names = " ".join("".join(x) for x in _NAMES.findall(attributes)) if "=" in attributes else ""
-    return ".".join([tag, *dict.fromkeys(_WORDS.findall(names.lower()))])
+    """The tag with the words of each of its classes, id and role, such as ``div.page.main-content``."""
+    names = " ".join("".join(x) for x in _NAMES.findall(attributes)).lower().split() if "=" in attributes else []
+    return ".".join([tag, *filter(None, dict.fromkeys("-".join(_WORDS.findall(name)) for name in names))])
+
+
+def _names_surroundings(name: str, inside: bool) -> bool:
+    """Whether a class or id marks text around the article; ``inside`` an article, nothing else may be in the name.
+
+    A list of comments is no part of the article around it, a notice period is.
+    """
+    words = set(name.split("-"))
+    return not AROUND_WORDS.isdisjoint(words) and (not inside or words <= AROUND_WORDS | _PLAIN_WORDS)
 
 
 def read_page(page: str | None) -> list[tuple[str, str]]:
@@ -81,7 +95,7 @@ def read_page(page: str | None) -> list[tuple[str, str]]:
         close_block()
         if name not in CONTAINERS:
             if name not in ("br", "hr"):
-                within = [] if tag[2] else [name]
+                within = [] if tag[2] else [_label(name, tag[4])]
         elif not tag[2]:
             open_.append(_label(name, tag[4]))
             within = []
@@ -127,20 +141,30 @@ def is_around(slot: str, outer_names: bool = True) -> bool:
     """
     inside = False
     for label in slot.split("/"):
-        tag, *words = label.split(".")
+        tag, *names = label.split(".")
         inside = inside or tag in ARTICLES
         if tag in AROUND and not (inside and tag == "header"):
             return True
-        if (inside or outer_names) and tag not in ("html", "body") and not AROUND_WORDS.isdisjoint(words):
+        if (inside or outer_names) and tag not in ("html", "body") and any(_names_surroundings(name, inside) for name in names):
             return True
     return False
 
 
+def container(slot: str) -> str:
+    """The containers of a slot, without the block element in the innermost one."""
+    around, _, block = slot.rpartition("/")
+    return slot if block.partition(".")[0] in CONTAINERS else around
+
+
 def select_text(blocks: list[tuple[str, str]], template: frozenset[str]) -> str:
-    """The main text among the blocks of a page whose host has the slots of ``template`` on every page alike."""
+    """The main text among the blocks of a page whose host has the slots of ``template`` on every page alike.
+
+    A heading that all pages share is still theirs if what varies stands beside it.
+    """
     free = [block for block in blocks if not is_around(block[0])]
     free = [block for block in free if in_article(block[0])] or free
-    own = [block for block in free if block[0] not in template]
+    varying = {container(slot) for slot, _ in free if slot not in template}
+    own = [block for block in free if in_article(block[0]) or container(block[0]) in varying]
     if not own:  # an article in a container named after its sidebar, or a page that repeats the host's others
         own = free or [block for block in blocks if in_article(block[0]) and not is_around(block[0], outer_names=False)]
     return " ".join(text for _, text in own)
@@ -202,10 +226,10 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
 
     White space inside a block counts as one space, and blocks are joined by
     one space.  Pages without a host share one wrapper; a NULL page is empty.
-    Repeated rows are extracted one by one.
+    Repeated rows are extracted one by one; a column ``text`` is replaced.
     """
     host = F.lower(F.coalesce(F.regexp_extract(url_col, r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]+)", 1), F.lit("")))
-    named = pages.select(host.alias("host"), F.struct(*[c for c in pages.columns if c != html_col]).alias("page"), F.col(html_col).alias("html"))
+    named = pages.select(host.alias("host"), F.struct(*[c for c in pages.columns if c not in (html_col, "text")]).alias("page"), F.col(html_col).alias("html"))
     templates = wrapper_slots(named).where("template").groupBy("host").agg(F.collect_list("slot").alias("template"))
 
     @F.arrow_udf("string")
@@ -213,4 +237,7 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
         rows = zip(page.to_pylist(), template.to_pylist(), strict=True)
         return pa.array([select_text(read_page(text), frozenset(slots or ())) for text, slots in rows], pa.string())
 
-    return named.join(templates, "host", "left").select("page.*", extract("html", "template").alias("text"))
+    # A host may have a third of all pages: each of its parts gets a copy of the template.
+    named = named.withColumn("part", F.pmod(F.xxhash64("html"), F.lit(SPREAD)))
+    templates = templates.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    return named.join(templates, ["host", "part"], "left").select("page.*", extract("html", "template").alias("text"))

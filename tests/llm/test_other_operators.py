@@ -77,6 +77,23 @@ def test_lists_stay_on_a_host_with_very_many_container_names(spark):
     assert main_text(pages).where(F.col("text") != F.concat(F.lit("A longer text "), "name")).count() == 0
 
 
+def test_headings_that_all_pages_share_stay(spark):
+    inside = "<article><h1>Dish {0}</h1><h2>Ingredients</h2><p>Salt {0}</p></article>"
+    beside = "<div class=brand>Our kitchen</div><div class=recipe><h2>Ingredients</h2><p>Salt {0}</p></div>"
+    assert texts_of(spark, [inside.format(i) for i in range(4)]) == [f"Dish {i} Ingredients Salt {i}" for i in range(4)]
+    assert texts_of(spark, [beside.format(i) for i in range(4)]) == [f"Ingredients Salt {i}" for i in range(4)]
+
+
+def test_names_inside_an_article(spark):
+    body = "<article><div class='notice-period'>Three months</div><svg class=icon /><p class='advert'>Buy</p><div id=related-posts>More</div><p>End</p></article>"
+    assert texts_of(spark, [body]) == ["Three months End"]
+
+
+def test_an_earlier_text_column_is_replaced(spark):
+    rows = spark.createDataFrame([("u", "<article>new</article>", "old")], "url string, html string, text string")
+    assert main_text(rows).select("text").first()[0] == "new"
+
+
 def test_wrapper_has_repeated_and_optional_groups(spark):
     rows = [("h", page("<article><p>a</p><p>b</p></article>")), ("h", page("<article><h2>t</h2><p>a</p></article>"))]
     row = infer_wrappers(spark.createDataFrame(rows, "host string, html string")).first()
