@@ -6,17 +6,18 @@ column into one task.  Here a rank is selected from value counts
 column within a ticker) with its multiplicity - in steps that stay
 distributed:
 
-1. **Buckets.**  Every group is split into value ranges at cut points: one
-   distinct value in ``bucket_rows``, chosen by its hash.  The cut points
-   depend only on the values, never on partitioning or task order, so every
-   recomputation (after a lost executor, say) gives the same buckets.  They
-   only steer balance; the answer is exact whatever they are.
-2. **Offsets.**  A running sum over the small table of bucket totals gives
-   each bucket's first rank.
-3. **Selection.**  Only the buckets holding a wanted rank are kept, and a
-   running sum inside each (a window partitioned by group and bucket) finds
+1. **Bands.**  A value's magnitude gives its band by arithmetic alone, so no
+   value is searched for or compared with others.  A running sum over the small
+   table of band totals tells which band holds a wanted rank.
+2. **Parts.**  Values that lie close together may share one band.  A wanted
+   band is cut into even parts between its smallest and largest value, more of
+   them the more values it holds, and the same is done once more.
+3. **Selection.**  A running sum over the values of the wanted part alone finds
    the value at the rank.
 
+Bands and parts depend on the values only, never on partitioning or task order,
+so a recomputation after a lost executor gives the same ones.
+
 Everything is one lazy plan; nothing is collected to the driver.
 """
 
@@ -24,14 +25,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablepulse.operators.columns import join_null_safe
 
-# Distinct values in one bucket, on average; the number of buckets grows with the data.
+# Distinct values that one task sorts, about; the number of parts grows with the data.
 DEFAULT_BUCKET_ROWS = 4_000_000
-_HASH_RANGE = 1 << 30
+#: Value ranges per doubling of the magnitude.
+BANDS = 64
+_LARGEST = 1.7976931348623157e308
 
 
 def counts_of(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,13 +42,13 @@ def counts_of(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return values.groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _cut_points(counts: DataFrame, keys: list[str], bucket_rows: int) -> DataFrame:
-    """``(keys..., cuts)``: about one distinct value in ``bucket_rows``, chosen by its hash."""
-    in_sample = F.pmod(F.xxhash64("x"), F.lit(_HASH_RANGE)) < F.lit(_HASH_RANGE / bucket_rows)
-    return counts.where(in_sample & (F.col("n") > 0)).groupBy(*keys).agg(F.array_sort(F.collect_set("x")).alias("cuts"))
+def band(x: Column) -> Column:
+    """Number of a value's range: ``BANDS`` of them for every doubling of the magnitude, in the order of the values."""
+    size = F.lit(70_000) + F.floor(F.log2(F.least(F.abs(x), F.lit(_LARGEST))) * BANDS)
+    return F.when(x == 0, 0).when(x > 0, size).otherwise(-size).cast("int")
 
 
-def _attach(rows: DataFrame, facts: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _attach(rows: DataFrame, facts: DataFrame, keys: list[str], groups: list[str]) -> DataFrame:
     """Join facts about groups to the groups' rows.
 
     For a whole-table profile the only group key is the column's ordinal, so
@@ -53,8 +56,13 @@ def _attach(rows: DataFrame, facts: DataFrame, keys: list[str], how: str) -> Dat
     they are.  Groups by data values can be many; Spark then picks the join by
     size.
     """
-    groups = [k for k in keys if k != "b"]
-    return join_null_safe(rows, F.broadcast(facts) if groups == ["ordinal"] else facts, keys, how)
+    return join_null_safe(rows, F.broadcast(facts) if groups == ["ordinal"] else facts, keys, "inner")
+
+
+def _with_start(ranges: DataFrame, groups: list[str], order: str) -> DataFrame:
+    """How many values lie before each range of a group (``start``) and up to its end (``end``)."""
+    running = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return ranges.withColumn("end", F.sum("cnt").over(running)).withColumn("start", F.col("end") - F.col("cnt"))
 
 
 def rank_select(
@@ -73,49 +81,40 @@ def rank_select(
     ``targets`` receives the group totals ``(keys..., total)`` and returns
     ``(keys..., rank, ...)``; extra columns are carried through.  A rank
     outside ``1..total`` yields no row.  Returns ``(keys..., rank, ..., x)``.
+
+    The counts are read three times: for the totals of all bands, for those of
+    even parts of the wanted bands, and for the values of the wanted parts.
     """
     keys = list(keys)
-    counts = counts.select(
-        *keys,
-        "x",
-        F.when(F.col("x").isNotNull() & ~F.isnan("x"), F.col("n")).otherwise(F.lit(0)).cast("bigint").alias("n"),
-    )
-    cuts = _cut_points(counts, keys, bucket_rows)
-    no_cuts = F.array().cast("array<double>")
-    vb = _attach(counts, cuts, keys, "left").select(
-        *keys,
-        "x",
-        "n",
-        F.size(F.filter(F.coalesce("cuts", no_cuts), lambda c: c <= F.col("x"))).alias("b"),
-    )
-    bt = vb.groupBy(*keys, "b").agg(F.sum("n").alias("cnt"))
-    running = Window.partitionBy(*keys).orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
-    bt = bt.withColumn("end", F.sum("cnt").over(running)).withColumn("start", F.col("end") - F.col("cnt"))
-    totals = bt.groupBy(*keys).agg(F.max("end").alias("total"))
-    wanted = targets(totals)
-    extra = [c for c in wanted.columns if c not in keys and c != "rank"]
-    t = wanted.alias("t")
-    s = bt.alias("s")
-    # Small x small: the bucket holding each wanted rank, with the bucket's first rank.
-    hits = t.join(
-        s,
-        [F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
-        + [F.col("t.rank") > F.col("s.start"), F.col("t.rank") <= F.col("s.end")],
-    ).select(
-        *[F.col(f"t.{k}").alias(k) for k in keys], "t.rank", *[F.col(f"t.{c}") for c in extra], "s.b", "s.start"
-    )
-    # Only the rows of wanted buckets go on, each tagged with the rank it serves.
-    # The explicit partition count keeps one range per task instead of letting
+    n = F.when(F.col("x").isNotNull() & ~F.isnan("x"), F.col("n")).otherwise(F.lit(0)).cast("bigint")
+    counts = counts.select(*keys, "x", n.alias("n")).withColumn("b", band(F.col("x")))
+    x = F.when(F.col("n") > 0, F.col("x"))
+    bands = counts.groupBy(*keys, "b").agg(F.sum("n").alias("cnt"), F.min(x).alias("low"), F.max(x).alias("high"), F.count(x).alias("held"))
+    bands = _with_start(bands, keys, "b")
+    wanted = targets(bands.groupBy(*keys).agg(F.max("end").alias("total")))
+    same = [F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
+    # Small x small: the band holding each wanted rank.
+    hits = wanted.select(*keys, "rank").distinct().alias("t").join(bands.alias("s"), [*same, F.col("t.rank") > F.col("s.start"), F.col("t.rank") <= F.col("s.end")])
+    hits = hits.select(*[F.col(f"t.{k}").alias(k) for k in keys], "t.rank", "s.b", "s.start", "s.low", "s.high", "s.held")
+    near = _attach(counts.where(F.col("n") > 0), hits, [*keys, "b"], keys)
+    # Even parts of a band, as many as its distinct values need.
+    share = F.try_divide(F.col("x") - F.col("low"), F.col("high") - F.col("low"))
+    part = F.when(share.between(0, 1), F.floor(share * F.ceil(4 * F.col("held") / bucket_rows))).otherwise(0).cast("bigint")
+    near = near.select(*keys, "rank", "x", "n", "start", part.alias("part"))
+    parts = near.groupBy(*keys, "rank", "part").agg(F.sum("n").alias("cnt"), F.first("start").alias("before"))
+    parts = _with_start(parts, [*keys, "rank"], "part").withColumn("start", F.col("before") + F.col("start"))
+    parts = parts.where((F.col("start") < F.col("rank")) & (F.col("rank") <= F.col("before") + F.col("end"))).select(*keys, "rank", "part", F.col("start").alias("from"))
+    # The explicit partition count keeps one part per task instead of letting
     # small shuffles be coalesced into a single sorting task.
-    spark = counts.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    cand = _attach(vb.where(F.col("n") > 0), hits, [*keys, "b"], "inner").repartition(parts, *keys, "b", "rank")
-    inside = Window.partitionBy(*keys, "b", "rank").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    cum = F.col("start") + F.sum("n").over(inside)
-    picked = cand.withColumn("cum", cum).where(
-        (F.col("cum") - F.col("n") < F.col("rank")) & (F.col("rank") <= F.col("cum"))
-    )
-    return picked.select(*keys, "rank", *extra, "x")
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    last = _attach(near, parts, [*keys, "rank", "part"], keys).repartition(tasks, *keys, "rank")
+    inside = Window.partitionBy(*keys, "rank").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    last = last.withColumn("upto", F.col("from") + F.sum("n").over(inside))
+    picked = last.where((F.col("upto") - F.col("n") < F.col("rank")) & (F.col("rank") <= F.col("upto"))).select(*keys, "rank", "x")
+    extra = [c for c in wanted.columns if c not in keys and c != "rank"]
+    if not extra:
+        return picked
+    return join_null_safe(wanted, picked, [*keys, "rank"], "inner").select(*keys, "rank", *extra, "x")
 
 
 def median_targets(totals: DataFrame, keys: Sequence[str]) -> DataFrame:

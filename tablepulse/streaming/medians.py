@@ -17,28 +17,20 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablepulse.functions import cells
 from tablepulse.operators.columns import positional
+from tablepulse.operators.ranks import band
 from tablepulse.streaming.epochs import current_folders, epoch_writer, last_epoch
 
-#: Value ranges per doubling of the magnitude.
-RANGES = 64
 #: Batches whose counts are read one by one before they are folded together.
 FOLDED_AFTER = 50
-_LARGEST = 1.7976931348623157e308
 _SCHEMA = "ordinal int, band int, value double, n bigint, level string"
 
 
-def band(x: Column) -> Column:
-    """Number of the range that a value lies in; larger values never have a smaller one."""
-    size = F.lit(70_000) + F.floor(F.log2(F.least(F.abs(x), F.lit(_LARGEST))) * RANGES)
-    return F.when(x == 0, 0).when(x > 0, size).otherwise(-size).cast("int")
-
-
 def _levels(counts: DataFrame) -> DataFrame:
     """Counts per value and, as rows of another ``level``, per range; neighbours in value stand together."""
     values = counts.groupBy("ordinal", "band", "value").agg(F.sum("n").alias("n"))
