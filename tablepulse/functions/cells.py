@@ -166,6 +166,22 @@ def grouping_form(c: Column, dt: T.DataType) -> Column:
     return c
 
 
+#: Texts and binary values of more bytes are compared by digest.
+LONG_BYTES = 64
+
+
+def short_form(c: Column, dt: T.DataType) -> Column:
+    """:func:`grouping_form` of bounded size for texts and binary values, however long they are.
+
+    A long one becomes a mark and its SHA-256 digest, 65 bytes, so that it equals
+    no value that is short enough to stay as it is.
+    """
+    if kind(dt) not in ("string", "binary"):
+        return grouping_form(c, dt)
+    digest = F.concat(F.lit("#"), F.sha2(c.cast("binary"), 256))
+    return F.when(F.octet_length(c) > LONG_BYTES, digest.cast("binary") if kind(dt) == "binary" else digest).otherwise(c)
+
+
 def text_form(c: Column, dt: T.DataType) -> Column:
     """Standard text form of a value.
 

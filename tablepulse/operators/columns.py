@@ -18,6 +18,10 @@ from pyspark.sql import types as T
 from tablepulse.functions import cells
 
 
+#: Session setting by which a caller asks for inputs that Spark reads in one piece to be dealt out.
+SPREAD_SETTING = "tablepulse.spreadInputs"
+
+
 @dataclass(frozen=True)
 class Field:
     """One top-level column: 1-based ``ordinal``, stored ``name``, type, internal name."""
@@ -62,17 +66,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def positional(df: DataFrame, spread_input: bool = False) -> tuple[DataFrame, list[Field]]:
+def positional(df: DataFrame) -> tuple[DataFrame, list[Field]]:
     """Rename every column to a positional name; return the frame and its fields.
 
-    ``spread_input`` deals a batch input out to all cores first (see :func:`spread`).
+    A session that sets ``SPREAD_SETTING`` to true has every batch input dealt
+    out to all cores first (see :func:`spread`), whatever its size.
     """
     schema = df.schema
     internal = [f"c{i}" for i in range(len(schema.fields))]
     fields = [
         Field(i + 1, f.name, f.dataType, internal[i]) for i, f in enumerate(schema.fields)
     ]
-    source = spread(df) if spread_input else df
+    source = spread(df) if df.sparkSession.conf.get(SPREAD_SETTING, "false") == "true" else df
     return source.toDF(*internal), fields
 
 

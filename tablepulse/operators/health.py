@@ -5,8 +5,9 @@ Two passes over the input serve all seven figures:
 * one global aggregate counts rows and the missing cells of every column
   (partial aggregation on every task, a single tiny final merge);
 * one distinct over the non-key columns counts distinct records (hash
-  shuffle on the whole non-key row; partial aggregation absorbs repeated
-  records such as replayed files before the shuffle).
+  shuffle on the non-key row, in which long texts stand by their digests;
+  partial aggregation absorbs repeated records such as replayed files before
+  the shuffle).
 
 Both are one-row DataFrames joined by a broadcast nested-loop join of two
 single rows.  Nothing reaches the driver.
@@ -54,7 +55,7 @@ def _distinct_row_count(pdf: DataFrame, non_key: Sequence[Field], group: Sequenc
     if not non_key:
         base = pdf.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
         return base.select(*group, F.when(F.col("_n") > 0, 1).otherwise(0).cast("bigint").alias("D"))
-    forms = [cells.grouping_form(f.col, f.dtype).alias(f.col_name) for f in non_key]
+    forms = [cells.short_form(f.col, f.dtype).alias(f.col_name) for f in non_key]
     distinct = pdf.select(*[F.col(g) for g in group], *forms).distinct()
     return distinct.groupBy(*group).agg(F.count(F.lit(1)).alias("D"))
 

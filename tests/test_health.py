@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
 from tablepulse.operators import health
+from tablepulse.operators.columns import SPREAD_SETTING, positional
 from tests import brute
 from tests.conftest import close
 
@@ -136,3 +138,20 @@ def test_health_by_day_matches_brute_force(spark, sf001):
         assert close(g["completeness_pct"], 100 * present / (len(rows) * len(cols)))
         assert close(g["uniqueness_pct"], 100 * distinct / len(rows))
     assert isinstance(next(iter(got)), dt.date)
+
+
+def test_long_values_are_told_apart_by_digest(spark):
+    long, digest = "x" * 5_000, "#" + hashlib.sha256(b"x" * 5_000).hexdigest()
+    texts = [long, long, long + "y", digest, digest[:64], "x" * 64, "x" * 65, None, ""]
+    frame = spark.createDataFrame([(i, text, None if text is None else text.encode()) for i, text in enumerate(texts)], "id int, text string, raw binary")
+    assert health.row_uniqueness(frame, "id").first()["distinct_rows"] == len(set(texts))
+
+
+def test_inputs_are_dealt_out_when_the_session_asks(spark):
+    frame = spark.range(100).coalesce(1)
+    spark.conf.set(SPREAD_SETTING, "true")
+    try:
+        assert positional(frame)[0].rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.unset(SPREAD_SETTING)
+    assert positional(frame)[0].rdd.getNumPartitions() == 1
