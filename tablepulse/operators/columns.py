@@ -8,6 +8,7 @@ the library.  :func:`positional` renames a DataFrame's columns to ``c0, c1, ...`
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -50,17 +51,22 @@ def spread(df: DataFrame) -> DataFrame:
     return df if df.isStreaming else df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage, when the cluster names a checkpoint folder.
+def materialize(df: DataFrame, work: str | None = None) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, in the folder ``work`` or else where the cluster keeps checkpoints.
 
     Several consumers of one large intermediate (the value counts feed
     distinct and duplicate counts, bucket totals and rank selection) would
     each recompute it from the input; a reliable checkpoint in the shared
     folder set by ``spark.checkpoint.dir`` computes it once, and a lost
-    executor then re-reads it instead of rescanning the input.  Without a
-    checkpoint folder the frame is returned as it is (still correct, only
+    executor then re-reads it instead of rescanning the input.  A job names a
+    shared ``work`` folder of its own instead, which it removes when it is done
+    with the result.  Without either, the frame is returned as it is (still correct, only
     recomputed per consumer).
     """
+    if work is not None:
+        path = f"{work.rstrip('/')}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
     if df.isStreaming or not df.sparkSession.sparkContext.getCheckpointDir():
         return df
     return df.checkpoint(eager=True)

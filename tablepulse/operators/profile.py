@@ -463,12 +463,15 @@ def column_profile(
     compat: bool = False,
     metrics: Sequence[str] | None = None,
     bucket_rows: int = ranks.DEFAULT_BUCKET_ROWS,
+    work: str | None = None,
 ) -> DataFrame:
     """All fourteen metrics for every column, one row per column in schema order.
 
     ``metrics`` may name a subset to skip passes: without ``duplicate_count``
     and ``distinct_count`` pass B (the one large shuffle) is not run, and
-    without ``median`` pass C is not run; skipped metrics are NULL.
+    without ``median`` pass C is not run; skipped metrics are NULL.  ``work`` is a
+    shared folder for the value counts, to be removed after the profile has been
+    read; without it they go to the session's checkpoint folder, if there is one.
     """
     wanted = ALL_METRICS if metrics is None else frozenset(metrics)
     unknown = wanted - ALL_METRICS
@@ -481,9 +484,9 @@ def column_profile(
     counted = fields if wanted & {"duplicate_count", "distinct_count"} else [
         f for f in fields if cells.is_numeric(f.dtype)
     ]
-    vc = materialize(value_counts_of(pdf, counted)) if need_counts and counted else None
+    vc = materialize(value_counts_of(pdf, counted), work) if need_counts and counted else None
     # Materialised counts of every column also serve the variable-width min/max.
-    reuse = vc is not None and counted is fields and df.sparkSession.sparkContext.getCheckpointDir()
+    reuse = vc is not None and counted is fields and (work or df.sparkSession.sparkContext.getCheckpointDir())
     a = scalar_metrics_of(pdf, fields, compat, wanted=wanted, counts=vc if reuse else None)
     out = a
     if wanted & {"duplicate_count", "distinct_count"} and fields:

@@ -50,6 +50,14 @@ def test_a_settings_file_gives_a_whole_run_folder(spark, tmp_out, bars, capsys,
     assert all(close(printed[name], value) for name, value in wanted.items())
 
 
+def test_a_run_leaves_nothing_but_its_folder(spark, tmp_out, bars):
+    checkpoints = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = sorted(os.listdir(checkpoints))
+    assert main([settings_file(tmp_out, SETTINGS.format(kind="orc", path=bars, key="id", out=f"{tmp_out}/runs"))]) == 0
+    assert sorted(os.listdir(checkpoints)) == before
+    assert not os.path.exists(f"{tmp_out}/runs/_staging") or not os.listdir(f"{tmp_out}/runs/_staging")
+
+
 @pytest.mark.parametrize(
     ("change", "complaint"),
     [
