@@ -16,6 +16,8 @@ shingles reaches a threshold (0.8 unless told otherwise).  The join is exact:
    smallest one.  Pairs are verified on the whole shingle sets.  Jaccard
    distance obeys the triangle inequality, so the verified distances tell
    which of the remaining pairs could still be linked; those are verified too.
+   In a crowd, only texts that share a rare difference from the smallest one are
+   paired, which all linked pairs do unless both are linked to it.
 
 Blocks that many texts would be joined on come last in the common order, which
 keeps passages shared by many texts from filling the join.  They are counted over
@@ -32,7 +34,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablepulse.llm.components import connected_components, ensure_checkpoint_dir
@@ -45,6 +47,8 @@ LEAST_BLOCKS = 1024
 #: A block is crowded when so many texts would be joined on it; how often crowded blocks are looked for.
 CROWDED_FROM = 8
 CROWD_ROUNDS = 2
+#: From so many pairs on, the members of a centre are paired by their differences from it.
+CROWD_PAIRS = 10_000
 BITMAP_BITS = 26
 _TOP = np.uint64(1 << 63)
 _SECOND = np.uint64(1 << 62)
@@ -256,9 +260,16 @@ def _with_ids(texts: DataFrame, ids: DataFrame) -> DataFrame:
     return texts.where("id is not null").where(listed(hashed)).join(ids, "id", "left_semi")
 
 
+def _text_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of ``pairs`` with the packed texts of both ends."""
+    texts = _packed(_with_ids(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())).checkpoint()
+    left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
+    right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
+    return pairs.join(right, "b").join(left, "a").select(*pairs.columns, "text_a", "text_b")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``(a, b, shared, total)``: sizes of the intersection and union of the two shingle sets, from the whole texts."""
-    texts = _packed(_with_ids(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())).checkpoint()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -270,13 +281,51 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 total.append(len(both) - shared[-1])
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(shared, pa.int64()), pa.array(total, pa.int64())], ["a", "b", "shared", "total"])
 
-    left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    rows = pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b")
-    return rows.mapInArrow(compare, "a long, b long, shared long, total long")
+    return _text_pairs(pairs.select("a", "b"), texts).mapInArrow(compare, "a long, b long, shared long, total long")
 
 
-def _open_pairs(stars: DataFrame, percent: int) -> DataFrame:
+def prefix_lengths(differ: int, size: int, centre: int, percent: int = SIMILARITY_PERCENT) -> tuple[int, int]:
+    """How many of a text's ``differ`` differences from a centre to look up, and under how many to be found.
+
+    Say x and y are linked and y is not linked to the centre.  Then the
+    differences of x and y from the centre have so much in common that, with all
+    differences in one order, the first number for x and the second for y always
+    cover a common one.  ``size`` and ``centre`` are the numbers of shingles.
+    """
+    # Two linked texts differ in at most this many shingles, whatever the other's size.
+    far = differ - size * (100 - percent) // percent
+    missed = (differ * (100 + percent) + (centre - size) * (100 - percent)) // (2 * (100 + percent)) + 1
+    return differ - max(missed, far) + 1, differ - max(1, far) + 1
+
+
+def _differences(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Every shingle that only one of centre ``a`` and member ``b`` has, a row each, with the numbers of :func:`prefix_lengths`.
+
+    ``origin`` and ``version`` tell the texts apart where several have one id.
+    """
+    names = ["a", "b", "origin", "version", "size", "seek", "show", "shingle"]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = zip(*(batch.column(i).to_pylist() for i in (0, 1)), strict=True)
+            sets = (shingle_sets(_unpacked(batch.column(i))) for i in (2, 3))
+            for (a, b), x, y in zip(ids, *sets, strict=True):
+                both = np.concatenate([x, y])
+                both.sort()
+                edge = np.concatenate(([True], both[1:] != both[:-1], [True]))
+                only = both[edge[1:] & edge[:-1]].view(np.int64)
+                row = (a, b, _set_hash(x)[0], _set_hash(y)[0], len(y), *prefix_lengths(len(only), len(y), len(x), percent))
+                yield pa.RecordBatch.from_arrays([*(pa.array(np.full(len(only), value, np.int64)) for value in row), pa.array(only)], names)
+
+    return _text_pairs(members.select("a", "b"), texts).mapInArrow(compare, ", ".join(f"{name} long" for name in names))
+
+
+def _alike(n: Column, m: Column, percent: int) -> Column:
+    """Whether sets of these sizes can be linked."""
+    return (n * 100 >= m * percent) & (m * 100 >= n * percent)
+
+
+def _pairs_by_centre(stars: DataFrame, percent: int) -> DataFrame:
     """Pairs under one centre that the distances ``least`` to ``most`` of both ends to it leave open.
 
     With both linked to the centre they are in its component already; with
@@ -284,15 +333,50 @@ def _open_pairs(stars: DataFrame, percent: int) -> DataFrame:
     more shingles known to be in one text only than the threshold allows.
     """
     limit = 1 - percent / 100 + 1e-9
-    x = stars.select("a", F.col("b").alias("x"), F.col("least").alias("x0"), F.col("most").alias("x1"), F.col("linked").alias("lx"), F.col("size").alias("nx"), F.col("share").alias("sx"))
-    y = stars.where("not linked").select("a", F.col("b").alias("y"), F.col("least").alias("y0"), F.col("most").alias("y1"), F.col("size").alias("ny"), F.col("share").alias("sy"))
+    x = stars.select("a", F.col("b").alias("x"), F.col("least").alias("x0"), F.col("most").alias("x1"), F.col("linked").alias("lx"), F.col("size").alias("nx"), F.col("share").alias("sx"), F.col("home").alias("hx"))
+    y = stars.where("not linked").select("a", F.col("b").alias("y"), F.col("least").alias("y0"), F.col("most").alias("y1"), F.col("size").alias("ny"), F.col("share").alias("sy"), F.col("home").alias("hy"))
     near = F.greatest(F.col("x0") - F.col("y1"), F.col("y0") - F.col("x1")) <= limit
     total = F.col("nx") + F.col("ny")
-    alike = (F.col("nx") * 100 >= F.col("ny") * percent) & (F.col("ny") * 100 >= F.col("nx") * percent)
+    alike = _alike(F.col("nx"), F.col("ny"), percent)
     alike &= (F.col("sx") * F.col("nx") + F.col("sy") * F.col("ny")) * (100 + percent) <= total * (_SHARES * (100 - percent))
-    near &= F.coalesce(alike, F.lit(True))
+    near &= F.coalesce(alike, F.lit(True)) & F.coalesce(F.col("hx") != F.col("hy"), F.lit(True))
     found = x.join(y, "a").where(near & (F.col("x") != F.col("y")) & (F.col("lx") | (F.col("x") < F.col("y"))))
-    return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), F.lit(0).cast("long").alias("share")).distinct()
+    return found.select("x", "y")
+
+
+def _pairs_by_difference(stars: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs under one centre that share one of the rarest shingles in which they differ from it.
+
+    Where many copies of a text carry changes of their own, few pairs share a
+    change, and all that could be linked do.
+    """
+    rows = _differences(stars, texts, percent).checkpoint()
+    place = ["a", "origin", "shingle"]
+    counts = rows.groupBy(*place).agg(F.count("*").alias("n"))
+    order = Window.partitionBy("a", "origin", "b", "version").orderBy("n", "shingle")
+    ranked = rows.join(counts, place).withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= F.greatest("seek", "show"))
+    ranked = ranked.join(stars.select("a", "b", "linked", "home"), ["a", "b"]).checkpoint()
+    x = ranked.where("rank <= seek").select(*place, F.col("b").alias("x"), F.col("size").alias("nx"), F.col("linked").alias("lx"), F.col("home").alias("hx"))
+    y = ranked.where("rank <= show and not linked").select(*place, F.col("b").alias("y"), F.col("size").alias("ny"), F.col("home").alias("hy"))
+    here = (F.col("hx") != F.col("hy")) | (F.col("hx") == F.col("a"))
+    found = x.join(y, place).where(here & _alike(F.col("nx"), F.col("ny"), percent) & (F.col("x") != F.col("y")) & (F.col("lx") | (F.col("x") < F.col("y"))))
+    return found.select("x", "y")
+
+
+def _open_pairs(stars: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members of one centre that may be linked and are not known to be in one component.
+
+    Members of small groups are paired directly, those of crowds by their
+    differences from the centre.  Pairs that several centres have in common are
+    left to the crowd with the most links, the ``home`` of both.
+    """
+    groups = stars.groupBy("a").agg(F.count("*").alias("members"), F.count_if("linked").alias("links"))
+    crowds = groups.where(F.col("members") * (F.col("members") - F.col("links")) >= CROWD_PAIRS).select("a", "links").checkpoint()
+    homes = stars.join(crowds, "a").groupBy("b").agg(F.max(F.struct("links", "a"))["a"].alias("home"))
+    stars = stars.join(homes, "b", "left")
+    small = _pairs_by_centre(stars.join(crowds, "a", "left_anti"), percent)
+    large = _pairs_by_difference(stars.join(crowds, "a", "left_semi").checkpoint(), texts, percent)
+    return small.union(large).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), F.lit(0).cast("long").alias("share")).distinct()
 
 
 def similarity_components(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -318,7 +402,7 @@ def similarity_components(documents: DataFrame, id_col: str = "doc_id", text_col
     stars = pairs.join(exact, ["a", "b"], "left").select(
         "a", "b", F.coalesce("exact", "least").alias("least"), F.coalesce("exact", F.lit(1.0)).alias("most"), F.coalesce("linked", F.lit(False)).alias("linked"), "size", "share"
     )
-    rest = _bounded(_open_pairs(stars, percent), sets).where(possible).checkpoint()
+    rest = _bounded(_open_pairs(stars, texts, percent), sets).where(possible).checkpoint()
     components = connected_components(links.union(_verified(rest, texts)).where(shared).select("a", "b"))
     joined = (
         sets.where("n_shingles > 0 and id is not null")

@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tablepulse.llm import jaccard_join
 from tablepulse.llm.fingerprints import fingerprints_with_edits
 from tablepulse.llm.jaccard_join import similarity_components
 from tablepulse.llm.licenses import FULL_TEXTS, TEXTS, license_scan
@@ -81,7 +82,9 @@ def test_components_equal_brute_force(documents):
     assert len({component for _, component in expected.values()}) < len(expected)
 
 
-def test_components_of_one_large_family(spark):
+@pytest.mark.parametrize("crowd_pairs", [1, jaccard_join.CROWD_PAIRS])
+def test_components_of_one_large_family(spark, monkeypatch, crowd_pairs):
+    monkeypatch.setattr(jaccard_join, "CROWD_PAIRS", crowd_pairs)
     # Made-up copies of one text with up to seven changes, many of them shared: most pairs lie near the threshold.
     rng = random.Random(8)
     base = [f"w{i}" for i in range(120)]
@@ -97,6 +100,29 @@ def test_components_of_one_large_family(spark):
     assert len({component for _, component in expected.values()}) > 1
 
 
+def test_linked_texts_share_a_difference_that_is_looked_up():
+    rng, checked = random.Random(5), 0
+    for _ in range(6000):
+        percent = rng.choice((60, 80, 90))
+        centre = set(range(rng.randint(1, 60)))
+
+        def changed(items: set, most: int) -> set:
+            kept = {i for i in items if rng.random() > rng.random() * most / 20}
+            return (kept | {rng.randrange(100) for _ in range(rng.randint(0, most))}) or {0}
+
+        x = changed(centre, 12)
+        y = changed(x, 5)
+        linked = [100 * len(a & b) >= percent * len(a | b) for a, b in ((x, y), (y, centre))]
+        if linked == [True, False] and x != centre:
+            checked += 1
+            order = rng.sample(range(100), 100)
+            one, other = (sorted(s ^ centre, key=order.index) for s in (x, y))
+            seek, _ = jaccard_join.prefix_lengths(len(one), len(x), len(centre), percent)
+            _, show = jaccard_join.prefix_lengths(len(other), len(y), len(centre), percent)
+            assert set(one[:seek]) & set(other[:show])
+    assert checked > 100
+
+
 def test_packing_is_gapless_and_keeps_every_token(documents):
     from tokenizers import Tokenizer
 
