@@ -303,7 +303,7 @@ def _differences(members: DataFrame, texts: DataFrame, percent: int) -> DataFram
 
     ``origin`` and ``version`` tell the texts apart where several have one id.
     """
-    names = ["a", "b", "origin", "version", "size", "seek", "show", "shingle"]
+    names = ["a", "b", "origin", "version", "size", "linked", "seek", "show", "shingle"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -314,7 +314,8 @@ def _differences(members: DataFrame, texts: DataFrame, percent: int) -> DataFram
                 both.sort()
                 edge = np.concatenate(([True], both[1:] != both[:-1], [True]))
                 only = both[edge[1:] & edge[:-1]].view(np.int64)
-                row = (a, b, _set_hash(x)[0], _set_hash(y)[0], len(y), *prefix_lengths(len(only), len(y), len(x), percent))
+                linked = len(only) * (100 + percent) <= (len(x) + len(y)) * (100 - percent)
+                row = (a, b, _set_hash(x)[0], _set_hash(y)[0], len(y), linked, *prefix_lengths(len(only), len(y), len(x), percent))
                 yield pa.RecordBatch.from_arrays([*(pa.array(np.full(len(only), value, np.int64)) for value in row), pa.array(only)], names)
 
     return _text_pairs(members.select("a", "b"), texts).mapInArrow(compare, ", ".join(f"{name} long" for name in names))
@@ -344,22 +345,23 @@ def _pairs_by_centre(stars: DataFrame, percent: int) -> DataFrame:
     return found.select("x", "y")
 
 
-def _pairs_by_difference(stars: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _pairs_by_difference(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Pairs under one centre that share one of the rarest shingles in which they differ from it.
 
     Where many copies of a text carry changes of their own, few pairs share a
-    change, and all that could be linked do.
+    change, and all that could be linked do, unless both are linked to the centre.
     """
-    rows = _differences(stars, texts, percent).checkpoint()
+    rows = _differences(members, texts, percent).checkpoint()
     place = ["a", "origin", "shingle"]
     counts = rows.groupBy(*place).agg(F.count("*").alias("n"))
     order = Window.partitionBy("a", "origin", "b", "version").orderBy("n", "shingle")
-    ranked = rows.join(counts, place).withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= F.greatest("seek", "show"))
-    ranked = ranked.join(stars.select("a", "b", "linked", "home"), ["a", "b"]).checkpoint()
+    # A shingle that one member alone has leads to no pair, but takes its place in the order.
+    ranked = rows.join(counts, place).withColumn("rank", F.dense_rank().over(order)).where((F.col("n") > 1) & (F.col("rank") <= F.greatest("seek", "show")))
+    ranked = ranked.join(members.select("b", "home").distinct(), "b").checkpoint()
     x = ranked.where("rank <= seek").select(*place, F.col("b").alias("x"), F.col("size").alias("nx"), F.col("linked").alias("lx"), F.col("home").alias("hx"))
-    y = ranked.where("rank <= show and not linked").select(*place, F.col("b").alias("y"), F.col("size").alias("ny"), F.col("home").alias("hy"))
+    y = ranked.where("rank <= show and linked = 0").select(*place, F.col("b").alias("y"), F.col("size").alias("ny"), F.col("home").alias("hy"))
     here = (F.col("hx") != F.col("hy")) | (F.col("hx") == F.col("a"))
-    found = x.join(y, place).where(here & _alike(F.col("nx"), F.col("ny"), percent) & (F.col("x") != F.col("y")) & (F.col("lx") | (F.col("x") < F.col("y"))))
+    found = x.join(y, place).where(here & _alike(F.col("nx"), F.col("ny"), percent) & (F.col("x") != F.col("y")) & ((F.col("lx") == 1) | (F.col("x") < F.col("y"))))
     return found.select("x", "y")
 
 
@@ -367,16 +369,20 @@ def _open_pairs(stars: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Pairs of members of one centre that may be linked and are not known to be in one component.
 
     Members of small groups are paired directly, those of crowds by their
-    differences from the centre.  Pairs that several centres have in common are
-    left to the crowd with the most links, the ``home`` of both.
+    differences from the centre.  A crowd whose centre belongs to one with more
+    links joins that one, so that a family of copies is compared with one text.
     """
     groups = stars.groupBy("a").agg(F.count("*").alias("members"), F.count_if("linked").alias("links"))
     crowds = groups.where(F.col("members") * (F.col("members") - F.col("links")) >= CROWD_PAIRS).select("a", "links").checkpoint()
-    homes = stars.join(crowds, "a").groupBy("b").agg(F.max(F.struct("links", "a"))["a"].alias("home"))
-    stars = stars.join(homes, "b", "left")
-    small = _pairs_by_centre(stars.join(crowds, "a", "left_anti"), percent)
-    large = _pairs_by_difference(stars.join(crowds, "a", "left_semi").checkpoint(), texts, percent)
-    return small.union(large).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), F.lit(0).cast("long").alias("share")).distinct()
+    best = stars.join(crowds, "a").groupBy("b").agg(F.max(F.struct("links", "a")).alias("best")).checkpoint()
+    root = F.when(F.col("best.links") > F.col("links"), F.col("best.a")).otherwise(F.col("a"))
+    roots = crowds.join(best.withColumnRenamed("b", "a"), "a", "left").select("a", root.alias("home"))
+    homes = best.select("b", F.col("best.a").alias("a")).join(roots, "a").select("b", "home")
+    small = _pairs_by_centre(stars.join(crowds, "a", "left_anti").join(homes, "b", "left"), percent)
+    members = stars.select("a", "b").join(roots, "a").select(F.col("home").alias("a"), "b").where("a <> b").distinct().join(homes, "b").checkpoint()
+    moved = members.join(stars, ["a", "b"], "left_anti").select(F.col("a").alias("x"), F.col("b").alias("y"))
+    found = small.union(moved).union(_pairs_by_difference(members, texts, percent))
+    return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), F.lit(0).cast("long").alias("share")).distinct()
 
 
 def similarity_components(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = SIMILARITY_PERCENT) -> DataFrame:
