@@ -30,6 +30,8 @@ from tablepulse.operators.columns import (
 from tablepulse.operators.drift import profile_drift
 from tablepulse.operators.keys import key_candidates
 from tablepulse.operators.ranks import nearest_rank_quantiles
+from tablepulse.operators.relations import column_dependencies, foreign_key_candidates
+from tablepulse.operators.shapes import outliers, text_patterns
 from tablepulse.sources.readers import read_parquet
 
 MARKET_TABLES = {
@@ -305,6 +307,28 @@ def daily_bar_key_candidates(spark: SparkSession, root: str) -> DataFrame:
     return key_candidates(_db(spark, root))
 
 
+def security_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Which columns of the securities determine another, and how many rows break the rule."""
+    return column_dependencies(_sec(spark, root))
+
+
+def market_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of the market tables that refer to another table, and how many rows point nowhere."""
+    return foreign_key_candidates({table: read_table(spark, root, table) for table in MARKET_TABLES})
+
+
+def market_text_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """The shapes that text values take in every column of the prints, bars and securities."""
+    found = [text_patterns(read_table(spark, root, t)).select(F.lit(t).alias("table_name"), "*") for t in ("trade_prints", "daily_bars", "securities")]
+    return found[0].union(found[1]).union(found[2])
+
+
+def trade_print_price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Prints whose price lies far off the ticker's other prices of the day."""
+    far = outliers(_tp(spark, root).select("print_id", "ticker", "trade_day", "recv_ts", "price"), "price", ["ticker", "trade_day"])
+    return far.select("print_id", "ticker", "trade_day", "recv_ts", "price", "lower_limit", "upper_limit")
+
+
 def daily_bar_profile_change(spark: SparkSession, root: str) -> DataFrame:
     """Fill, duplicates and distinct values of bars loaded before the cut-off vs all bars."""
     cutoff = F.lit(COMPARE_CUTOFF).cast("timestamp_ntz")
