@@ -30,6 +30,21 @@ def test_neighbours_equal_brute_force_on_a_small_table(spark):
         assert near == [(i, scores[i]) for i in order]
 
 
+def test_neighbours_are_found_among_vectors_that_crowd_together(spark):
+    rng = np.random.default_rng(4)
+    groups = rng.normal(size=(4, 24))[rng.integers(0, 4, 4000)] + 0.003 * rng.normal(size=(4000, 24))
+    cone = 30 * rng.normal(size=24) + rng.normal(size=(4000, 24))
+    for vectors in (groups, cone):
+        frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        found = {(r["query_id"], r["vec_id"]) for r in nearest_neighbours(frame, F.col("vec_id") % 50 == 0).collect()}
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        true = set()
+        for query in range(0, 4000, 50):
+            nearest = [int(i) for i in np.argsort(-(unit @ unit[query]))[:6] if i != query]
+            true |= {(query, i) for i in nearest[:5]}
+        assert len(found & true) >= 0.95 * len(true)
+
+
 def test_windows_cover_the_same_share_of_larger_tables():
     shares = [half_width(count) / count for count in (1_000, 50_000, 500_000, 50_000_000)]
     assert min(shares) >= 0.0075
