@@ -75,6 +75,12 @@ def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def sum_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """Total per key from outputs that each hold their own batch's counts only."""
+    values = [c for c in changes.columns if c not in keys and c != "_epoch"]
+    return changes.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
+
+
 def _snapshots(spark: SparkSession, folder: str) -> dict[int, str]:
     """Batch id -> complete snapshot folder (newest totals up to that batch)."""
     out: dict[int, str] = {}
@@ -97,16 +103,18 @@ def last_epoch(spark: SparkSession, folder: str) -> int | None:
     return max(_complete_epochs(spark, folder), default=None)
 
 
-def read_totals(spark: SparkSession, folder: str, keys: list[str], schema: str) -> DataFrame:
-    """Newest total per key from update-mode outputs."""
+def read_totals(spark: SparkSession, folder: str, keys: list[str], schema: str,
+                fold: Callable[[DataFrame, list[str]], DataFrame] = latest_per_key) -> DataFrame:
+    """Total per key: the newest one of update-mode outputs, or the sum of batch counts with :func:`sum_per_key`."""
     paths = current_folders(spark, folder)
     if not paths:
-        return latest_per_key(spark.createDataFrame([], f"{schema}, _epoch bigint"), keys)
-    return latest_per_key(spark.read.parquet(*paths), keys)
+        return fold(spark.createDataFrame([], f"{schema}, _epoch bigint"), keys)
+    return fold(spark.read.parquet(*paths), keys)
 
 
-def compact(spark: SparkSession, folder: str, keys: list[str], schema: str) -> None:
-    """Write the newest totals up to the last complete epoch as one snapshot.
+def compact(spark: SparkSession, folder: str, keys: list[str], schema: str,
+            fold: Callable[[DataFrame, list[str]], DataFrame] = latest_per_key) -> None:
+    """Write the totals up to the last complete epoch as one snapshot.
 
     Readers then start from the snapshot; the epochs it covers stay where
     they are (they are the query's output history) but are no longer read.
@@ -118,5 +126,5 @@ def compact(spark: SparkSession, folder: str, keys: list[str], schema: str) -> N
     snaps = _snapshots(spark, folder)
     if snaps and max(snaps) >= last:
         return
-    totals = read_totals(spark, folder, keys, schema).withColumn("_epoch", F.lit(last).cast("bigint"))
+    totals = read_totals(spark, folder, keys, schema, fold).withColumn("_epoch", F.lit(last).cast("bigint"))
     totals.write.mode("errorifexists").parquet(f"{folder}/snapshot={last}-{uuid.uuid4().hex[:8]}")

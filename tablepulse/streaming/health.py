@@ -1,26 +1,27 @@
 """Health checks kept current while rows stream in.
 
-All state lives in Structured Streaming's state store under the query's
-checkpoint, so a stopped query resumes where it left off.  Results are
-written per micro-batch by :mod:`tablepulse.streaming.epochs`, once per batch
-id, and read back with :meth:`result`.  Nothing is dropped for arriving late:
+Progress and running totals live under the query's checkpoint, so a stopped
+query resumes where it left off.  Results are written per micro-batch by
+:mod:`tablepulse.streaming.epochs`, once per batch id, and read back with
+:meth:`result`.  What grows with the number of different records or values is
+kept in those outputs, one part a batch, and not in the state store, which
+would hold all of it in memory and go through it at every batch.  Nothing is dropped for arriving late:
 no watermark is set; per-day state is bounded by the number of calendar days.
 
 * :class:`StreamingTableHealth` - one global aggregate (rows and missing cells
   per column, complete mode) and one ``dropDuplicates`` over the non-key
   columns followed by a count (distinct records).
 * :class:`StreamingColumnProfile` - one global aggregate (counts, mean,
-  variance per column) and value counts per ``(column, value)`` in update
-  mode; each update carries the running total for its value, and
-  :meth:`StreamingColumnProfile.compact` folds the updates into a snapshot
-  that later reads start from.
+  variance per column) and each batch's counts per ``(column, value)``, which
+  the result adds up; :meth:`StreamingColumnProfile.compact` folds them into a
+  snapshot that later reads start from.
 * :class:`StreamingMissingByDay` - rows and missing cells per UTC day of an
   event-time column, update mode.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from tablepulse.functions import cells
 from tablepulse.operators.columns import Field, parse_key, positional
 from tablepulse.operators.health import HEALTH_COLUMNS, health_from_counts, missing_count_aggs
 from tablepulse.operators.profile import unpivot_keys
-from tablepulse.streaming.epochs import compact, epoch_writer, latest_snapshot, read_totals
+from tablepulse.streaming.epochs import compact, epoch_writer, latest_snapshot, read_totals, sum_per_key
 
 
 class _Streaming:
@@ -44,11 +45,12 @@ class _Streaming:
         self.output = output.rstrip("/")
         self.queries: list[StreamingQuery] = []
 
-    def _start(self, name: str, df: DataFrame, mode: str, trigger: dict | None) -> StreamingQuery:
+    def _start(self, name: str, df: DataFrame, mode: str, trigger: dict | None,
+               transform: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
         writer = (
             df.writeStream.outputMode(mode)
             .option("checkpointLocation", f"{self.checkpoint}/{name}")
-            .foreachBatch(epoch_writer(f"{self.output}/{name}"))
+            .foreachBatch(epoch_writer(f"{self.output}/{name}", transform))
         )
         writer = writer.trigger(**(trigger or {"availableNow": True}))
         q = writer.start()
@@ -107,16 +109,14 @@ class StreamingColumnProfile(_Streaming):
             if cells.is_numeric(f.dtype):
                 aggs += self._moment_aggs(f)
         scalars = self.pdf.agg(*aggs)
-        counts = unpivot_keys(self.pdf, self.fields).groupBy("ordinal", "value").agg(
-            F.count(F.lit(1)).alias("n")
-        )
         self._start("scalars", scalars, "complete", trigger)
-        self._start("values", counts, "update", trigger)
+        self._start("value-counts", unpivot_keys(self.pdf, self.fields), "append", trigger,
+                    lambda batch: batch.groupBy("ordinal", "value").agg(F.count(F.lit(1)).alias("n")))
         return self.queries
 
     def compact(self) -> None:
-        """Fold the value-count changes written so far into one snapshot."""
-        compact(self.spark, f"{self.output}/values", ["ordinal", "value"], "ordinal int, value string, n bigint")
+        """Fold the value counts written so far into one snapshot."""
+        compact(self.spark, f"{self.output}/value-counts", ["ordinal", "value"], "ordinal int, value string, n bigint", sum_per_key)
 
     def result(self) -> DataFrame:
         cols = ["N bigint"] + [f"m{f.ordinal} bigint" for f in self.fields]
@@ -139,8 +139,8 @@ class StreamingColumnProfile(_Streaming):
             ]
         )
         per_col = scalars.select(F.inline(rows))
-        totals = read_totals(self.spark, f"{self.output}/values", ["ordinal", "value"],
-                             "ordinal int, value string, n bigint")
+        totals = read_totals(self.spark, f"{self.output}/value-counts", ["ordinal", "value"],
+                             "ordinal int, value string, n bigint", sum_per_key)
         dd = totals.groupBy("ordinal").agg(
             F.count("value").cast("bigint").alias("distinct_count"),
             F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).cast("bigint").alias("duplicate_count"),
