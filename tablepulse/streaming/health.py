@@ -9,8 +9,8 @@ would hold all of it in memory and go through it at every batch.  Nothing is dro
 no watermark is set; per-day state is bounded by the number of calendar days.
 
 * :class:`StreamingTableHealth` - one global aggregate (rows and missing cells
-  per column, complete mode) and one ``dropDuplicates`` over the non-key
-  columns followed by a count (distinct records).
+  per column, complete mode) and the digests of each batch's distinct records
+  over the non-key columns, counted by the result.
 * :class:`StreamingColumnProfile` - one global aggregate (counts, mean,
   variance per column) and each batch's counts per ``(column, value)``, which
   the result adds up; :meth:`StreamingColumnProfile.compact` folds them into a
@@ -31,7 +31,7 @@ from tablepulse.functions import cells
 from tablepulse.operators.columns import Field, parse_key, positional
 from tablepulse.operators.health import HEALTH_COLUMNS, health_from_counts, missing_count_aggs
 from tablepulse.operators.profile import unpivot_keys
-from tablepulse.streaming.epochs import compact, epoch_writer, latest_snapshot, read_totals, sum_per_key
+from tablepulse.streaming.epochs import compact, epoch_writer, latest_snapshot, read_epochs, read_totals, sum_per_key
 
 
 class _Streaming:
@@ -77,18 +77,17 @@ class StreamingTableHealth(_Streaming):
 
     def start(self, trigger: dict | None = None) -> list[StreamingQuery]:
         counts = self.pdf.agg(*missing_count_aggs(self.fields))
-        forms = [cells.grouping_form(f.col, f.dtype).alias(f.col_name) for f in self.non_key]
-        distinct = self.pdf.select(*forms).dropDuplicates().agg(F.count(F.lit(1)).alias("D"))
+        keys = F.struct(*[cells.value_key(f.col, f.dtype).alias(f.col_name) for f in self.non_key]) if self.non_key else F.struct(F.lit("").alias("none"))
+        records = self.pdf.select(F.unhex(F.sha2(F.to_json(keys), 256)).alias("record"))
         self._start("counts", counts, "complete", trigger)
-        self._start("distinct", distinct, "complete", trigger)
+        self._start("records", records, "append", trigger, lambda batch: batch.distinct())
         return self.queries
 
     def result(self) -> DataFrame:
         schema = ", ".join(["N bigint"] + [f"m{f.ordinal} bigint" for f in self.fields])
         counts = latest_snapshot(self.spark, f"{self.output}/counts", schema)
-        distinct = latest_snapshot(self.spark, f"{self.output}/distinct", "D bigint")
-        if not self.non_key:
-            distinct = counts.select(F.when(F.col("N") > 0, 1).otherwise(0).cast("bigint").alias("D"))
+        records = read_epochs(self.spark, f"{self.output}/records", "record binary")
+        distinct = records.select("record").distinct().agg(F.count(F.lit(1)).alias("D"))
         return health_from_counts(counts.crossJoin(distinct), self.fields).select(*HEALTH_COLUMNS)
 
 

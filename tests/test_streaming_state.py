@@ -70,6 +70,25 @@ def test_streaming_profile_and_days_equal_batch(spark, sf0001, tmp_out):
     assert "exec_ts" not in missing or rows.where(F.col("column_name") == "exec_ts").count() == 0
 
 
+def test_streams_hold_no_records_or_values_in_the_state_store(spark, sf0001, tmp_out):
+    _, stream = _arrivals(spark, sf0001, tmp_out, parts=2)
+    checks = [StreamingTableHealth(stream, "print_id", f"{tmp_out}/ck1", f"{tmp_out}/o1"),
+              StreamingColumnProfile(stream, f"{tmp_out}/ck2", f"{tmp_out}/o2")]
+    for check in checks:
+        check.start()
+        check.await_all()
+        for q in check.queries:
+            assert sum(op["numRowsTotal"] for p in q.recentProgress[-1:] for op in p["stateOperators"]) <= 1
+
+
+def test_state_is_rewritten_when_its_batches_have_doubled(spark, tmp_out):
+    state = ValueCountState(spark, os.path.join(tmp_out, "doubled"), compact_every=2)
+    for i in range(9):
+        state.merge(spark.createDataFrame([(i % 2,)], "a int"), str(i))
+    assert [v.seq for v in state.log.versions() if v.kind == "full"] == [3, 6, 11]
+    assert {(r["value"], r["n"]) for r in state.counts().collect()} == {("0", 5), ("1", 4)}
+
+
 def test_incremental_profile_equals_batch(spark, sf0001, tmp_out):
     tp = spark.read.parquet(f"{sf0001}/trade_prints.parquet")
     month = F.date_format(F.col("recv_ts"), "yyyy-MM")
