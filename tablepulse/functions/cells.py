@@ -15,6 +15,8 @@ mode for any input value.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -182,6 +184,12 @@ def short_form(c: Column, dt: T.DataType) -> Column:
     return F.when(F.octet_length(c) > LONG_BYTES, digest.cast("binary") if kind(dt) == "binary" else digest).otherwise(c)
 
 
+def record_digest(values: Sequence[Column]) -> Column:
+    """SHA-256 digest, 32 bytes, of a record given by the :func:`value_key` of every cell; NULL differs from every text."""
+    parts = [F.coalesce(F.concat(F.octet_length(v).cast("string"), F.lit(":"), v), F.lit("-")) for v in values]
+    return F.unhex(F.sha2(F.concat(F.lit(""), *parts).cast("binary"), 256))
+
+
 def text_form(c: Column, dt: T.DataType) -> Column:
     """Standard text form of a value.
 

@@ -5,7 +5,8 @@ Two passes over the input serve all seven figures:
 * one global aggregate counts rows and the missing cells of every column
   (partial aggregation on every task, a single tiny final merge);
 * one distinct over the non-key columns counts distinct records (hash
-  shuffle on the non-key row, in which long texts stand by their digests;
+  shuffle on the non-key row, in which digests stand for long texts and for
+  records of many columns;
   partial aggregation absorbs repeated records such as replayed files before
   the shuffle).
 
@@ -33,6 +34,9 @@ HEALTH_COLUMNS = [
     "health_score",
 ]
 
+#: Records of more columns than this are told apart by digests, which are shorter.
+WIDE_RECORD = 8
+
 
 def _pct(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double") * F.lit(100.0), den.cast("double"))
@@ -55,7 +59,10 @@ def _distinct_row_count(pdf: DataFrame, non_key: Sequence[Field], group: Sequenc
     if not non_key:
         base = pdf.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
         return base.select(*group, F.when(F.col("_n") > 0, 1).otherwise(0).cast("bigint").alias("D"))
-    forms = [cells.short_form(f.col, f.dtype).alias(f.col_name) for f in non_key]
+    if len(non_key) > WIDE_RECORD:
+        forms = [cells.record_digest([cells.value_key(f.col, f.dtype) for f in non_key]).alias("record")]
+    else:
+        forms = [cells.short_form(f.col, f.dtype).alias(f.col_name) for f in non_key]
     distinct = pdf.select(*[F.col(g) for g in group], *forms).distinct()
     return distinct.groupBy(*group).agg(F.count(F.lit(1)).alias("D"))
 

@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tablepulse.operators.drift import profile_drift
+from tablepulse.operators.health import table_health
 from tablepulse.operators.keys import key_candidates
 from tablepulse.plans.cleaning import remove_repeats
 
@@ -41,3 +44,22 @@ def test_the_earliest_of_repeated_rows_stays(spark, tmp_path):
     assert sorted(map(tuple, clean.union(removed).collect()), key=str) == sorted(rows, key=str)
     health = {r.state: r.row_count for r in spark.read.parquet(f"{tmp_path}/run/health").collect()}
     assert health == {"before": 6, "after": 3}
+
+
+def test_no_row_is_removed_where_none_repeats(spark, tmp_path):
+    df = spark.createDataFrame([("k1", 1, "ab", None), ("k2", 1, "a", "b"), ("k3", 1, None, "ab"), ("k4", 1, "", "ab")], "id string, at int, kept string, y string")
+    clean = remove_repeats(df, "id", "at", f"{tmp_path}/run")
+    removed = spark.read.parquet(f"{tmp_path}/run/removed")
+    assert sorted(map(tuple, clean.collect())) == sorted(map(tuple, df.collect()))
+    assert (removed.columns, removed.count()) == (df.columns, 0)
+
+
+def test_wide_records_travel_as_digests(spark):
+    """Records of many columns are counted by digests of 32 bytes."""
+    nan = float("nan")
+    rows = [(1, 0.0, "a", None), (2, -0.0, "a", None), (3, nan, None, "a"), (4, nan, None, "a"), (5, nan, "a", None)]
+    df = spark.createDataFrame(rows, "id int, x double, y string, z string")
+    wide = df.select("*", *[F.lit(i).alias(f"n{i}") for i in range(8)])
+    found = table_health(wide, "id")
+    assert found.first().uniqueness_pct == 60.0
+    assert "sha2" in found._jdf.queryExecution().optimizedPlan().toString()
