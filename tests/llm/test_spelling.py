@@ -6,10 +6,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tablepulse.llm.spelling import one_edit_pairs, spelling_variants
+from tablepulse.llm.spelling import ROWS_AT_ONCE, _in_slices, one_edit_pairs, spelling_variants
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -55,3 +56,10 @@ def test_variants_equal_those_found_by_hand(spark):
 
 def test_no_texts_have_no_words(spark):
     assert spelling_variants(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_batches_are_taken_a_few_rows_at_a_time():
+    batches = [pa.RecordBatch.from_pydict({"n": list(range(n))}) for n in (0, 3 * ROWS_AT_ONCE + 1, 1)]
+    parts = list(_in_slices(iter(batches)))
+    assert max(part.num_rows for part in parts) == ROWS_AT_ONCE
+    assert [n for part in parts for n in part["n"].to_pylist()] == [*range(3 * ROWS_AT_ONCE + 1), 0]
