@@ -89,6 +89,19 @@ def test_state_is_rewritten_when_its_batches_have_doubled(spark, tmp_out):
     assert {(r["value"], r["n"]) for r in state.counts().collect()} == {("0", 5), ("1", 4)}
 
 
+def test_waiting_batches_are_merged_together_and_once(spark, tmp_out):
+    rows = {str(i): spark.createDataFrame([(i % 3,), (None,)], "a int") for i in range(7)}
+    state = ValueCountState(spark, os.path.join(tmp_out, "waiting"), compact_every=3)
+    waiting = [(batch, name) for name, batch in rows.items()]
+    assert state.merge_all([*waiting, waiting[0]]) == 7
+    assert state.merge_all(waiting[:2]) == 0
+    reopened = ValueCountState(spark, os.path.join(tmp_out, "waiting"), compact_every=3)
+    for log in (state.log, reopened.log):
+        assert log.tags() == list(rows)
+        assert [v.seq for v in log.versions() if v.kind == "full"] == [4, 8]
+    assert {(r["value"], r["n"]) for r in reopened.counts().collect()} == {("0", 3), ("1", 2), ("2", 2), (None, 7)}
+
+
 def test_incremental_profile_equals_batch(spark, sf0001, tmp_out):
     tp = spark.read.parquet(f"{sf0001}/trade_prints.parquet")
     month = F.date_format(F.col("recv_ts"), "yyyy-MM")
